@@ -86,7 +86,7 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source.path)
     if starting_offsets:
-        stream = stream.where(_from_offsets(starting_offsets))
+        stream = stream.where(from_offsets(starting_offsets))
     return stream
 
 
@@ -111,7 +111,9 @@ def _kafka_offsets(topic: str, offsets: dict[int, int] | None) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
 
 
-def _from_offsets(offsets: dict[int, int]):
+def from_offsets(offsets: dict[int, int]):
+    """Rows at or after the given first offset of their partition; partitions
+    not listed are read from the start."""
     cond = F.lit(True)
     for partition, first in offsets.items():
         cond = F.when(F.col("partition") == partition, F.col("offset") >= first).otherwise(cond)
