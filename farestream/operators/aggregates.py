@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def passenger_stats(count: Column = F.col("passenger_count")) -> list[Column]:
+def passenger_stats(column: str = "passenger_count") -> list[Column]:
     """Mean, maximum and minimum passengers; nulls skipped, zeros counted."""
+    count = F.col(column)
     return [
         F.avg(count).alias("average_value"),
         F.max(count).cast("bigint").alias("max_value"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farestream.functions import geo, payload
 from farestream.operators import aggregates
+from farestream.plans import sql_parts
 from farestream.plans.tables import table
 from farestream.schema import COORDINATES, OLD_LAKE
 from farestream.sources.lake import directory_date
@@ -181,3 +182,112 @@ def approx_distinct_cells_daily(spark: SparkSession, data_dir: str, lg_config_k:
     return cells.groupBy("date").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(cell_id, lg_config_k)).cast("bigint").alias("cells")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_LAKE_SELECT = ", ".join(LAKE_DATA_COLUMNS)
+_KM = sql_parts.TRIP_KM
+
+DAILY_SUMMARY_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS date, avg(passenger_count) AS average_value,
+       max(passenger_count) AS max_value, min(passenger_count) AS min_value
+FROM lake_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+FLAGSHIP_DAILY_RANGE_SQL = f"""
+SELECT CAST(pickup_datetime AS DATE) AS date, avg(passenger_count) AS average_value,
+       max(passenger_count) AS max_value, min(passenger_count) AS min_value
+FROM lake_trips
+WHERE pickup_datetime >= TIMESTAMP '{FLAGSHIP_START} 00:00:00' AND pickup_datetime <= TIMESTAMP '{FLAGSHIP_END} 00:00:00'
+GROUP BY 1
+"""
+
+TIMED_LAKE_ROWS_SQL = "SELECT * FROM lake_trips WHERE pickup_datetime IS NOT NULL"
+
+LAKE_ROWS_SQL = f"SELECT {_LAKE_SELECT} FROM lake_trips"
+
+MISFILED_ROWS_SQL = """
+SELECT source_file, key, make_date(year, month, day) AS filed_date, CAST(pickup_datetime AS DATE) AS pickup_date
+FROM lake_trips
+WHERE pickup_datetime IS NOT NULL AND make_date(year, month, day) IS DISTINCT FROM CAST(pickup_datetime AS DATE)
+"""
+
+FILE_STATS_SQL = """
+SELECT source_file, count(*) AS rows, any_value(make_date(year, month, day)) AS filed_date,
+       min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup,
+       count(*) FILTER (WHERE pickup_datetime IS NOT NULL
+                        AND CAST(pickup_datetime AS DATE) IS DISTINCT FROM make_date(year, month, day)) AS misfiled
+FROM lake_trips GROUP BY source_file
+"""
+
+DISTINCT_TRIPS_SQL = """
+SELECT key, fare_amount, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
+       passenger_count, pickup_datetime, count(*) AS copies
+FROM lake_trips GROUP BY ALL
+"""
+
+_DAILY_COUNTS = "SELECT CAST(pickup_datetime AS DATE) AS date, count(*) AS trips FROM lake_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"
+
+DAY_SHARE_SQL = f"""
+SELECT date, trips, trips / sum(trips) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY trips DESC, date) AS INTEGER) AS rank
+FROM ({_DAILY_COUNTS})
+"""
+
+DAILY_TREND_SQL = f"""
+SELECT date, trips,
+       sum(trips) OVER (ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d,
+       trips - lag(trips) OVER (ORDER BY date) AS change
+FROM ({_DAILY_COUNTS})
+"""
+
+MONTHLY_ROLLUP_SQL = """
+SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       count(*) AS trips, avg(passenger_count) AS average_value
+FROM lake_trips WHERE pickup_datetime IS NOT NULL
+GROUP BY ROLLUP (CAST(year(pickup_datetime) AS INTEGER), CAST(month(pickup_datetime) AS INTEGER))
+"""
+
+DAILY_FARES_SQL = """
+SELECT CAST(pickup_datetime AS DATE) AS date, count(*) AS trips, avg(fare_amount) AS average_fare,
+       min(fare_amount) AS min_fare, max(fare_amount) AS max_fare, sum(fare_amount) AS total_fare
+FROM lake_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+FARE_PER_KM_SQL = f"""
+SELECT date, count(*) AS trips, sum(fare_amount) / sum(km) AS fare_per_km FROM (
+  SELECT CAST(pickup_datetime AS DATE) AS date, fare_amount, {_KM} AS km FROM lake_trips
+  WHERE pickup_datetime IS NOT NULL AND fare_amount > 0)
+WHERE km BETWEEN 0.1 AND 100 GROUP BY date
+"""
+
+_LAKE_CELLS = f"""
+SELECT CAST(pickup_datetime AS DATE) AS date,
+       CAST(floor(pickup_longitude * 100) AS BIGINT) AS cell_x, CAST(floor(pickup_latitude * 100) AS BIGINT) AS cell_y,
+       passenger_count
+FROM lake_trips
+WHERE pickup_datetime IS NOT NULL AND {sql_parts.in_area('pickup_longitude', 'pickup_latitude')}
+"""
+
+DAILY_CELL_STATS_SQL = f"""
+SELECT date, cell_x, cell_y, count(*) AS trips, avg(passenger_count) AS average_value,
+       max(passenger_count) AS max_value, min(passenger_count) AS min_value
+FROM ({_LAKE_CELLS}) GROUP BY ALL
+"""
+
+DISTINCT_CELLS_DAILY_SQL = f"""
+SELECT date, count(DISTINCT (cell_x, cell_y)) AS cells FROM ({_LAKE_CELLS}) GROUP BY date
+"""
+
+REFILED_LAKE_SQL = """
+SELECT key, fare_amount, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, passenger_count,
+       CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+       CAST(day(pickup_datetime) AS INTEGER) AS day, pickup_datetime
+FROM lake_trips WHERE pickup_datetime IS NOT NULL
+"""
+
+LAKE_DECEMBER_2014_SQL = f"""
+SELECT {_LAKE_SELECT} FROM lake_trips
+WHERE make_date(year, month, day) BETWEEN DATE '2014-12-01' AND DATE '2014-12-31'
+"""

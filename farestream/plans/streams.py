@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from farestream import session
 from farestream.operators import messages
 from farestream.operators.filters import DEPLOYED
+from farestream.plans import sql_parts
 from farestream.plans.tables import message_topic, table
 from farestream.plans.topic import RESUME_GROUP
 from farestream.schema import INGESTED_COLUMNS, TOPIC_RECORD
@@ -107,3 +108,46 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = RESUME_
     batch = topic.read_batch(spark, source)
     read = batch.where(topic.from_offsets(starts)) if starts else batch
     return messages.accepted(read, DEPLOYED, extra=["partition", "offset"])
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+INGESTED_ROWS_SQL = f"""
+WITH {sql_parts.JUDGED_MESSAGES_CTE}
+SELECT {sql_parts.INGESTED_SELECT} FROM accepted
+"""
+
+MESSAGES_SQL = 'SELECT topic, "partition", "offset", "timestamp", "value" FROM fare_messages'
+
+STREAM_DAILY_STATS_SQL = f"""
+WITH {sql_parts.JUDGED_MESSAGES_CTE}
+SELECT CAST(pickup_datetime AS DATE) AS date, avg(passenger_count) AS average_value,
+       max(passenger_count) AS max_value, min(passenger_count) AS min_value
+FROM accepted GROUP BY 1
+"""
+
+HOURLY_COUNTS_SQL = f"""
+WITH {sql_parts.JUDGED_MESSAGES_CTE}
+SELECT date_trunc('hour', instant) AS window_start, date_trunc('hour', instant) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS trips, CAST(coalesce(sum(CAST(passenger_count AS BIGINT)), 0) AS BIGINT) AS passengers
+FROM judged WHERE reason IS NULL GROUP BY 1, 2
+"""
+
+RESUMED_ROWS_SQL = f"""
+WITH {sql_parts.JUDGED_MESSAGES_CTE},
+latest AS (
+  SELECT "partition", max_by(committed_offset, (committed_at, committed_offset)) AS start
+  FROM offset_commits WHERE group_id = '{RESUME_GROUP}' GROUP BY ALL),
+ends AS (SELECT "partition", max("offset") + 1 AS end_offset FROM fare_messages GROUP BY ALL),
+starts AS (SELECT "partition", start FROM latest JOIN ends USING ("partition") WHERE start <= end_offset)
+SELECT a."partition", a."offset", {", ".join("a." + c for c in sql_parts.INGESTED_SELECT.split(", "))}
+FROM accepted a LEFT JOIN starts s USING ("partition")
+WHERE s.start IS NULL OR a."offset" >= s.start
+"""
+
+FIRST_COPIES_SQL = f"""
+WITH {sql_parts.JUDGED_MESSAGES_CTE}
+SELECT "partition", "offset", {sql_parts.INGESTED_SELECT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS rn FROM accepted)
+WHERE key IS NULL OR rn = 1
+"""

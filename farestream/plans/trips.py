@@ -15,6 +15,7 @@ from farestream import session
 from farestream.functions import geo, quality, times
 from farestream.operators import fill
 from farestream.operators.filters import DEPLOYED, IngestFilter, filter_trips
+from farestream.plans import sql_parts
 from farestream.plans.tables import table
 from farestream.schema import TRIP
 
@@ -233,3 +234,134 @@ def key_timestamp_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("keys"))
         .where(F.col("keys") >= 2)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+_TRIP_SELECT = (
+    "key, fare_amount, pickup_datetime, pickup_longitude, pickup_latitude, "
+    "dropoff_longitude, dropoff_latitude, passenger_count"
+)
+_WALL = sql_parts.wall_clock("pickup_datetime")
+_INSTANT = sql_parts.instant("pickup_datetime")
+
+ZERO_FILL_SQL = "SELECT key, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" if c != "pickup_datetime" else c
+    for c in TRIP_COLUMNS[1:]
+) + " FROM taxi_fares"
+
+DATE_RANGE_TRIPS_SQL = (
+    f"SELECT {_TRIP_SELECT} FROM taxi_fares "
+    f"WHERE {_WALL} >= {sql_parts.DEPLOYED_START} AND {_WALL} <= {sql_parts.DEPLOYED_END}"
+)
+
+DATE_RANGE_WHOLE_END_DAY_TRIPS_SQL = (
+    f"SELECT {_TRIP_SELECT} FROM taxi_fares "
+    f"WHERE {_WALL} >= {sql_parts.DEPLOYED_START} AND {_WALL} < {sql_parts.DEPLOYED_END} + INTERVAL 1 DAY"
+)
+
+_IN_BOX = "pickup_longitude BETWEEN -74.0 AND -73.0 AND pickup_latitude BETWEEN 40.5 AND 41.0"
+
+BOX_TRIPS_SQL = f"SELECT {_TRIP_SELECT} FROM taxi_fares WHERE {_IN_BOX}"
+
+DATE_AND_BOX_TRIPS_SQL = f"SELECT * FROM ({DATE_RANGE_TRIPS_SQL}) WHERE {_IN_BOX}"
+
+PICKUP_TIMES_SQL = f"""
+SELECT key, pickup_datetime, wall_clock, instant,
+       CAST(year(instant) AS INTEGER) AS year, CAST(month(instant) AS INTEGER) AS month,
+       CAST(day(instant) AS INTEGER) AS day
+FROM (SELECT key, pickup_datetime, {_WALL} AS wall_clock, {_INSTANT} AS instant FROM taxi_fares)
+"""
+
+OFFSET_DATE_DISAGREEMENTS_SQL = f"""
+SELECT key, pickup_datetime, wall_date, utc_date
+FROM (SELECT key, pickup_datetime, CAST({_WALL} AS DATE) AS wall_date, CAST({_INSTANT} AS DATE) AS utc_date
+      FROM taxi_fares)
+WHERE wall_date <> utc_date
+"""
+
+TRIP_DISTANCE_SQL = f"SELECT key, {sql_parts.TRIP_KM} AS distance_km FROM taxi_fares"
+
+_PICKUP_IN_AREA = sql_parts.in_area("pickup_longitude", "pickup_latitude")
+_DROPOFF_IN_AREA = sql_parts.in_area("dropoff_longitude", "dropoff_latitude")
+
+_FLAGS = f"""
+SELECT *, NOT (bad_time OR bad_fare OR zero_point OR off_area OR bad_count) AS valid FROM (
+  SELECT *,
+    {_WALL} IS NULL AS bad_time,
+    coalesce(fare_amount <= 0 OR fare_amount > 500, true) AS bad_fare,
+    coalesce(pickup_longitude = 0 AND pickup_latitude = 0, false)
+      OR coalesce(dropoff_longitude = 0 AND dropoff_latitude = 0, false) AS zero_point,
+    NOT ({_PICKUP_IN_AREA} AND {_DROPOFF_IN_AREA}) AS off_area,
+    coalesce(passenger_count <> floor(passenger_count) OR passenger_count < 1 OR passenger_count > 6, true) AS bad_count
+  FROM taxi_fares)
+"""
+
+QUALITY_FLAGS_SQL = f"SELECT key, bad_time, bad_fare, zero_point, off_area, bad_count, valid FROM ({_FLAGS})"
+
+VALIDATION_REPORT_SQL = f"""
+WITH f AS ({_FLAGS})
+SELECT 'bad_time' AS rule, count(*) FILTER (WHERE bad_time) AS rows FROM f
+UNION ALL SELECT 'bad_fare', count(*) FILTER (WHERE bad_fare) FROM f
+UNION ALL SELECT 'zero_point', count(*) FILTER (WHERE zero_point) FROM f
+UNION ALL SELECT 'off_area', count(*) FILTER (WHERE off_area) FROM f
+UNION ALL SELECT 'bad_count', count(*) FILTER (WHERE bad_count) FROM f
+UNION ALL SELECT 'valid', count(*) FILTER (WHERE valid) FROM f
+UNION ALL SELECT 'all', count(*) FROM f
+UNION ALL SELECT 'repeated', (SELECT count(*) FROM taxi_fares) - (SELECT count(*) FROM (SELECT DISTINCT * FROM taxi_fares))
+"""
+
+PASSENGER_HISTOGRAM_SQL = """
+SELECT passenger_count, count(*) AS trips, count(*) / sum(count(*)) OVER () AS share
+FROM taxi_fares GROUP BY passenger_count
+"""
+
+_CELLS = f"""
+SELECT CAST(floor(pickup_longitude * 100) AS BIGINT) AS cell_x,
+       CAST(floor(pickup_latitude * 100) AS BIGINT) AS cell_y, fare_amount
+FROM taxi_fares WHERE {_PICKUP_IN_AREA}
+"""
+
+PICKUP_GRID_SQL = f"SELECT cell_x, cell_y, count(*) AS trips, avg(fare_amount) AS average_fare FROM ({_CELLS}) GROUP BY ALL"
+
+OD_PAIRS_SQL = f"""
+SELECT CAST(floor(pickup_longitude * 100) AS BIGINT) AS from_x, CAST(floor(pickup_latitude * 100) AS BIGINT) AS from_y,
+       CAST(floor(dropoff_longitude * 100) AS BIGINT) AS to_x, CAST(floor(dropoff_latitude * 100) AS BIGINT) AS to_y,
+       count(*) AS trips
+FROM taxi_fares WHERE {_PICKUP_IN_AREA} AND {_DROPOFF_IN_AREA}
+GROUP BY ALL
+"""
+
+TOP_CELLS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, cell_x, cell_y) AS INTEGER) AS rank, cell_x, cell_y, trips
+FROM (SELECT cell_x, cell_y, count(*) AS trips FROM ({_CELLS}) GROUP BY ALL)
+ORDER BY rank LIMIT 10
+"""
+
+HOT_CELLS_SQL = f"""
+SELECT cell_x, cell_y, trips FROM (
+  SELECT cell_x, cell_y, count(*) AS trips, sum(count(*)) OVER () AS total FROM ({_CELLS}) GROUP BY ALL)
+WHERE trips >= 0.01 * total
+"""
+
+HOURLY_PROFILE_SQL = f"""
+SELECT CAST(isodow(picked) AS INTEGER) AS weekday, CAST(hour(picked) AS INTEGER) AS hour,
+       count(*) AS trips, avg(passenger_count) AS average_passengers
+FROM (SELECT {_INSTANT} AS picked, passenger_count FROM taxi_fares) WHERE picked IS NOT NULL GROUP BY ALL
+"""
+
+FARE_BY_PASSENGERS_SQL = f"""
+SELECT CAST(passenger_count AS BIGINT) AS passenger_count, count(*) AS trips,
+       avg(fare_amount) AS average_fare, avg({sql_parts.TRIP_KM}) AS average_km
+FROM ({_FLAGS}) WHERE valid GROUP BY 1
+"""
+
+KEY_COLLISIONS_SQL = """
+SELECT as_timestamp, count(*) AS keys FROM (
+  SELECT DISTINCT key, try_strptime(substr(key, 1, 19) || '.' || rpad(substr(split_part(key, '.', 2), 1, 6), 6, '0'),
+                                    '%Y-%m-%d %H:%M:%S.%f') AS as_timestamp
+  FROM taxi_fares
+  WHERE regexp_full_match(key, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]+$'))
+WHERE as_timestamp IS NOT NULL
+GROUP BY as_timestamp HAVING count(*) >= 2
+"""
