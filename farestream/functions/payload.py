@@ -27,35 +27,32 @@ def encode_row(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in names]), JSON_OPTIONS)
 
 
-def decode_value(value: Column, schema: T.StructType = PAYLOAD) -> dict[str, Column]:
-    """Decode message bytes into ``decoded`` plus one column per field of
-    ``schema``.
+def decode_messages(messages: DataFrame, keep: list[str] | None = None, schema: T.StructType = PAYLOAD) -> DataFrame:
+    """``messages`` (topic records) with the payload decoded into ``decoded``
+    plus one column per field of ``schema``.
 
     Text fields take the JSON text (a number keeps its digits); numeric fields
     take JSON numbers, and are null for missing or non-number values.  When
-    ``decoded`` is false every field is null.
+    ``decoded`` is false every field is null.  ``keep`` lists record columns
+    to carry along (default: partition, offset and timestamp).
+
+    The payload is parsed once: each step is its own projection, and Catalyst
+    does not merge projections when that would repeat the JSON parse.
     """
+    carry = keep if keep is not None else ["partition", "offset", "timestamp"]
     parse_schema = T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType())])
-    text = value.cast("string")
-    parsed = F.from_json(text, parse_schema, _PARSE_OPTIONS)
+    text = F.col("value").cast("string")
+    parsed = messages.select(*carry, text.alias("_text")).select(
+        *carry, "_text", F.from_json("_text", parse_schema, _PARSE_OPTIONS).alias("_m")
+    )
     # A record is corrupt both when it is not a JSON object and when a numeric
     # field holds a non-number; only the first makes the payload undecodable.
     # The second parse runs only for the rare corrupt records.
-    is_object = F.when(
-        parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(True)
-    ).otherwise(F.json_object_keys(text).isNotNull())
-    decoded = F.coalesce(F.is_valid_utf8(text) & is_object, F.lit(False))
-    out = {"decoded": decoded}
-    for field in schema.fields:
-        out[field.name] = F.when(decoded, parsed[field.name])
-    return out
-
-
-def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``messages`` (topic records) with the payload decoded into columns.
-
-    ``keep`` lists record columns to carry along (default: partition, offset
-    and timestamp)."""
-    carry = keep if keep is not None else ["partition", "offset", "timestamp"]
-    fields = decode_value(F.col("value"))
-    return messages.select(*carry, *[c.alias(n) for n, c in fields.items()])
+    m = F.col("_m")
+    is_object = F.when(m.isNotNull() & m[_CORRUPT].isNull(), F.lit(True)).otherwise(
+        F.json_object_keys("_text").isNotNull()
+    )
+    decoded = F.coalesce(F.is_valid_utf8("_text") & is_object, F.lit(False))
+    flagged = parsed.select(*carry, decoded.alias("decoded"), "_m")
+    fields = [F.when(F.col("decoded"), m[f.name]).alias(f.name) for f in schema.fields]
+    return flagged.select(*carry, "decoded", *fields)

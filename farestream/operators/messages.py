@@ -15,7 +15,7 @@ Reject reasons, first that applies:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farestream.functions import payload, times
@@ -32,15 +32,25 @@ def judge(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     decoded = payload.decode_messages(messages, keep)
     text = F.col("pickup_datetime")
     count = F.col("passenger_count")
-    judged = decoded.withColumns(
-        {"wall_clock": times.wall_clock(text), "instant": times.instant(text)}
-    )
+    timed = decoded.withColumns({"wall_clock": times.wall_clock(text), "_offset": times.offset_seconds(text)})
+    instant = F.timestamp_add("SECOND", -F.col("_offset"), F.col("wall_clock"))
     reason = (
         F.when(~F.col("decoded"), F.lit("undecodable"))
         .when(F.col("wall_clock").isNull(), F.lit("bad_time"))
         .when(count.isNotNull() & (count != F.floor(count)), F.lit("bad_count"))
     )
-    return judged.withColumn("reason", reason)
+    return timed.withColumns({"instant": instant, "reason": reason}).drop("_offset")
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds.
+
+    A plain ``where`` on parsed columns is pushed below the projection that
+    parses the payload, and the parse then runs twice.  Here each row becomes
+    an array of itself or nothing, which the optimizer keeps above the parse.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(F.coalesce(condition, F.lit(False)), F.array(row))))
 
 
 def passes(settings: IngestFilter):
@@ -68,17 +78,17 @@ def to_lake_rows(judged: DataFrame, extra: list[str] | None = None) -> DataFrame
 def accepted(messages: DataFrame, settings: IngestFilter, extra: list[str] | None = None) -> DataFrame:
     """Lake rows of the messages that are not rejected and pass ``settings``."""
     judged = judge(messages, keep=extra or [])
-    kept = judged.where(F.col("reason").isNull() & passes(settings))
+    kept = keep_rows(judged, F.col("reason").isNull() & passes(settings))
     return to_lake_rows(kept, extra)
 
 
 def rejected(messages: DataFrame) -> DataFrame:
     """One row per rejected message: ``partition``, ``offset``, ``reason``."""
     judged = judge(messages, keep=["partition", "offset"])
-    return judged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return keep_rows(judged.select("partition", "offset", "reason"), F.col("reason").isNotNull())
 
 
-def outcome(settings: IngestFilter) -> F.Column:
+def outcome(settings: IngestFilter) -> Column:
     """``rejected``, ``accepted`` or ``filtered_out`` for a judged message."""
     return (
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))

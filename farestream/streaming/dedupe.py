@@ -65,7 +65,7 @@ def keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 def deduplicated(stream: DataFrame, settings: IngestFilter = DEPLOYED) -> DataFrame:
     """Accepted rows of a topic stream with republished copies removed."""
     judged = messages.judge(stream, keep=["partition", "offset", "timestamp"])
-    kept = judged.where(F.col("reason").isNull() & messages.passes(settings))
+    kept = messages.keep_rows(judged, F.col("reason").isNull() & messages.passes(settings))
     rows = messages.to_lake_rows(kept, extra=[*POSITION, "timestamp"])
     keyed = rows.where(F.col("key").isNotNull())
     first = keyed.groupBy("key").applyInPandasWithState(

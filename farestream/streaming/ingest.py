@@ -98,7 +98,9 @@ def start(
         .start(paths.lake)
     )
     refused = messages.judge(topic.read_stream(spark, source, **limits), keep=["topic", "partition", "offset", "timestamp", "value"])
-    refused = refused.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason", "value")
+    refused = messages.keep_rows(
+        refused.select("topic", "partition", "offset", "timestamp", "reason", "value"), F.col("reason").isNotNull()
+    )
     rejects_query = writer(refused, "rejects").format("parquet").start(paths.rejects)
     return lake_query, rejects_query
 
