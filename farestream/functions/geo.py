@@ -35,10 +35,17 @@ def trip_km(prefix_pickup: str = "pickup", prefix_dropoff: str = "dropoff") -> C
     )
 
 
+def area_predicate(lon: Column, lat: Column) -> Column:
+    """The service-area test as a filter predicate: null coordinates make it
+    null, which a filter drops.  Plain range comparisons reach the Parquet
+    scan as pushed filters."""
+    return lon.between(*AREA_LONGITUDE) & lat.between(*AREA_LATITUDE)
+
+
 def in_area(lon: Column, lat: Column) -> Column:
-    """True when both coordinates are non-null and inside the service area."""
-    inside = lon.between(*AREA_LONGITUDE) & lat.between(*AREA_LATITUDE)
-    return F.coalesce(inside, F.lit(False))
+    """True when both coordinates are non-null and inside the service area;
+    never null, for use as a flag."""
+    return F.coalesce(area_predicate(lon, lat), F.lit(False))
 
 
 def cell(coordinate: Column) -> Column:

@@ -24,11 +24,13 @@ def rank_in_group(df: DataFrame, group: str, order: str, *, block: int = BLOCK_O
 
     ``order`` must be unique within a group (topic offsets are)."""
     blocked = df.withColumn("_block", _block(order, block))
-    counts = blocked.groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(group, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     in_block = Window.partitionBy(group, "_block").orderBy(order)
     ranked = blocked.withColumn("_idx", F.row_number().over(in_block))
+    # Block sizes come from the ranked rows themselves, so both branches read
+    # the same (reused) shuffle and the input is scanned once.
+    counts = ranked.groupBy(group, "_block").agg(F.max("_idx").alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     # The starts table has one row per block: adaptive execution broadcasts it
     # when it is small and falls back to a shuffle join when it is not.
     joined = ranked.join(starts, [group, "_block"])

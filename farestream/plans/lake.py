@@ -154,7 +154,7 @@ def fare_quantiles_daily(spark: SparkSession, data_dir: str, accuracy: int = 10_
 
 
 def _area_cells(df: DataFrame) -> DataFrame:
-    kept = _timed(df).where(geo.in_area(F.col("pickup_longitude"), F.col("pickup_latitude")))
+    kept = _timed(df).where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
     return kept.withColumns(
         {
             "date": F.to_date("pickup_datetime"),

@@ -77,10 +77,10 @@ def score_fares(model: PipelineModel, trips: DataFrame) -> DataFrame:
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on valid trips, save the model for scoring new trips, reload it
     and predict the fares of the held-out trips (keys ending in 0)."""
+    target = f"{session.run_folder(spark, 'fare-model')}/model"
     rows = valid_trips(spark, data_dir)
     held_out = F.substring(F.col("key"), -1, 1) == HOLD_OUT_DIGIT
     model = train_fare_model(rows.where(~held_out))
-    target = f"{session.run_folder(spark, 'fare-model')}/model"
     model.write().save(target)
     return score_fares(PipelineModel.load(target), rows.where(held_out))
 
@@ -90,8 +90,9 @@ def pickup_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed:
     k-means, iterating until centres move less than the tolerance.
 
     One row per cluster: its centre, its trips and its mean fare."""
+    session.shared_root(spark)
     trips = table(spark, data_dir, "taxi_fares")
-    points = trips.where(geo.in_area(F.col("pickup_longitude"), F.col("pickup_latitude")))
+    points = trips.where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
     assembled = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, initMode="k-means||").fit(assembled)
     centres = spark.createDataFrame(
@@ -114,7 +115,7 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     same weekday over the last ``HISTORY_WEEKS`` weeks (days without trips
     count 0): a seasonal average that captures the weekly cycle."""
     rows = table(spark, data_dir, "lake_trips").where(F.col("pickup_datetime").isNotNull())
-    rows = rows.where(geo.in_area(F.col("pickup_longitude"), F.col("pickup_latitude")))
+    rows = rows.where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
     daily = rows.groupBy(
         F.to_date("pickup_datetime").alias("date"),
         geo.cell(F.col("pickup_longitude")).alias("cell_x"),

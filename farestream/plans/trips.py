@@ -145,7 +145,7 @@ def passenger_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _area_trips(df: DataFrame) -> DataFrame:
-    return df.where(geo.in_area(F.col("pickup_longitude"), F.col("pickup_latitude")))
+    return df.where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
 
 
 def _pickup_cells(df: DataFrame) -> DataFrame:
@@ -164,8 +164,8 @@ def od_cell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per ordered pair of pickup and drop-off cells."""
     df = trips(spark, data_dir)
     both = df.where(
-        geo.in_area(F.col("pickup_longitude"), F.col("pickup_latitude"))
-        & geo.in_area(F.col("dropoff_longitude"), F.col("dropoff_latitude"))
+        geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude"))
+        & geo.area_predicate(F.col("dropoff_longitude"), F.col("dropoff_latitude"))
     )
     return both.groupBy(
         geo.cell(F.col("pickup_longitude")).alias("from_x"),

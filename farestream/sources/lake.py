@@ -98,21 +98,21 @@ def write_lake(
 
 def file_numbers(df: DataFrame, rows_per_file: int) -> DataFrame:
     """Add ``file_no``: rows of each day directory numbered into consecutive
-    groups of ``rows_per_file``.
-
-    Positions are found without ordering a whole day in one task: rows are
-    first counted per day and input task, a running sum over that small table
-    gives each task's first position within its day, and a window within one
-    day and task (bounded by the task's input split) numbers the rest."""
-    task = F.spark_partition_id()
-    tagged = df.withColumns({"_task": task, "_seq": F.monotonically_increasing_id()})
-    in_task = Window.partitionBy(*PARTITION_COLUMNS, "_task").orderBy("_seq")
-    numbered = tagged.withColumn("_idx", F.row_number().over(in_task) - 1)
-    # Counts come from the numbered rows themselves, so both branches read the
-    # same (reused) shuffle output and agree on task ids and positions.
-    counts = numbered.groupBy(*PARTITION_COLUMNS, "_task").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*PARTITION_COLUMNS, "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    joined = numbered.join(starts, [*PARTITION_COLUMNS, "_task"])
+    groups of ``rows_per_file``.  ``df`` must read Parquet files (directly
+    or through projections and filters).
+
+    Positions are found without ordering a whole day in one task.  Each row's
+    place is its input file and its row index in that file, both fixed by
+    the data rather than by task scheduling.  Rows are counted per day and
+    input file; a running sum over that small table gives each file's first
+    position within its day; a window within one day and file (bounded by
+    the file's size) numbers the rest."""
+    tagged = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    in_file = Window.partitionBy(*PARTITION_COLUMNS, "_file").orderBy("_row")
+    numbered = tagged.withColumn("_idx", F.row_number().over(in_file) - 1)
+    counts = tagged.groupBy(*PARTITION_COLUMNS, "_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*PARTITION_COLUMNS, "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    joined = numbered.join(starts, [*PARTITION_COLUMNS, "_file"])
     file_no = F.floor((F.col("_start") + F.col("_idx")) / F.lit(rows_per_file)).cast("bigint")
-    return joined.withColumn("file_no", file_no).drop("_task", "_seq", "_idx", "_start")
+    return joined.withColumn("file_no", file_no).drop("_file", "_row", "_idx", "_start")

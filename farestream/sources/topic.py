@@ -152,8 +152,8 @@ def publish(values: DataFrame, sink: Topic) -> None:
 
 
 def _next_offset(spark: SparkSession, sink: FileTopic) -> int:
-    """One above the largest offset in the file topic (0 when empty).  Reads
-    only the offset column, whose Parquet statistics answer the maximum."""
+    """One above the largest offset in the file topic (0 when empty).  Only
+    the offset column is read."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(sink.path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

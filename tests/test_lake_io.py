@@ -62,7 +62,11 @@ def test_plain_directory_layout(spark):
 
 
 def test_file_numbers_split_days_into_full_files(spark, sf001):
-    rows = table(spark, sf001, "lake_trips").select(*LAKE_DATA_COLUMNS).repartition(7)
+    root = f"{_fresh()}/lake"
+    table(spark, sf001, "lake_trips").select(*LAKE_DATA_COLUMNS).repartition(7).write.partitionBy(
+        "year", "month", "day"
+    ).option("maxRecordsPerFile", 9).parquet(root)
+    rows = lake.read_lake(spark, root, schema=NTZ_LAKE)
     numbered = lake.file_numbers(rows, 25)
     sizes = numbered.groupBy("year", "month", "day", "file_no").count()
     per_day = numbered.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("n"), F.max("file_no").alias("last"))
