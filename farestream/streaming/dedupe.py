@@ -1,25 +1,29 @@
 """Ingest that keeps only the first message of each trip key.
 
-Republished copies of a trip carry the same key.  The stream is grouped by
-key and a stateful operator remembers, in the checkpointed state store, each
-key it has already let through.  Within a micro-batch the copy with the
-smallest create timestamp wins (ties: smaller partition, then offset); a copy
-arriving in a later micro-batch finds the key in state and is dropped.
-
-Rows with a null key are not deduplicated: they bypass the stateful operator
-entirely, so they never build up state or gather in one task.
+Republished copies of a trip carry the same key.  The first copy is the one
+with the smallest create timestamp (ties: smaller partition, then offset).
+
+The stream is aggregated by key with Spark's stateful aggregation: the state
+store keeps, per key, the earliest copy seen so far, and it lives in the
+checkpoint, so a restart remembers every key already seen.  Aggregation is
+partial before the shuffle, so the copies of a busy key collapse on the map
+side.  Copies arriving in a later micro-batch are merged into the same state,
+so the earliest copy wins even when it arrives last.
+
+Each micro-batch writes the keys whose earliest copy arrived in that batch:
+new keys, and the rare keys whose earlier copy came late.  Output folders are
+named by batch id and overwritten on a retry, so writes are exactly-once; a
+read keeps, per key, the row of the latest batch that wrote it.
+
+Rows with a null key are never merged: each is its own group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farestream import session
 from farestream.operators import messages
@@ -28,9 +32,6 @@ from farestream.schema import lake_schema
 from farestream.sources import topic
 from farestream.sources.topic import Topic
 
-POSITION = ["partition", "offset"]
-ORDER = ["timestamp", "partition", "offset"]
-
 DEDUPED = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -38,41 +39,50 @@ DEDUPED = T.StructType(
         *lake_schema().fields,
     ]
 )
-_WITH_TIME = T.StructType([*DEDUPED.fields, T.StructField("timestamp", T.TimestampType())])
-_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 _OUT_COLUMNS = DEDUPED.fieldNames()
+# Grouping columns: the key, plus the position for rows without a key so that
+# each of those forms its own group.
+_GROUP = ["key", "_no_key_partition", "_no_key_offset"]
+_STORED = T.StructType(
+    [
+        *DEDUPED.fields,
+        T.StructField("_no_key_partition", T.IntegerType()),
+        T.StructField("_no_key_offset", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
 
 
-def keep_first(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a key not seen before, and remember the key."""
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best = None
-    for chunk in chunks:
-        candidate = chunk.sort_values(ORDER, kind="stable").head(1)
-        if best is None:
-            best = candidate
-        else:
-            pair = pd.concat([best, candidate], ignore_index=True)
-            best = pair.sort_values(ORDER, kind="stable").head(1)
-    if best is not None and len(best):
-        state.update((True,))
-        yield best[_OUT_COLUMNS]
-
-
-def deduplicated(stream: DataFrame, settings: IngestFilter = DEPLOYED) -> DataFrame:
-    """Accepted rows of a topic stream with republished copies removed."""
+def earliest_copies(stream: DataFrame, settings: IngestFilter = DEPLOYED) -> DataFrame:
+    """Per key, the earliest accepted copy so far (``first``) and the arrival
+    times of that copy and of the key's latest copy."""
     judged = messages.judge(stream, keep=["partition", "offset", "timestamp"])
     kept = messages.keep_rows(judged, F.col("reason").isNull() & messages.passes(settings))
-    rows = messages.to_lake_rows(kept, extra=[*POSITION, "timestamp"])
-    keyed = rows.where(F.col("key").isNotNull())
-    first = keyed.groupBy("key").applyInPandasWithState(
-        keep_first, DEDUPED, _STATE, "append", GroupStateTimeout.NoTimeout
+    rows = messages.to_lake_rows(kept, extra=["partition", "offset", "timestamp"])
+    no_key = F.col("key").isNull()
+    rows = rows.withColumns(
+        {
+            "_no_key_partition": F.when(no_key, F.col("partition")),
+            "_no_key_offset": F.when(no_key, F.col("offset")),
+            # The micro-batch's processing time: constant within a batch,
+            # rising across batches, and replayed unchanged on a retry.
+            "_arrival": F.current_timestamp(),
+        }
+    )
+    copy = F.struct(*_OUT_COLUMNS, "_arrival")
+    order = F.struct("timestamp", "partition", "offset")
+    return rows.groupBy(*_GROUP).agg(
+        F.min_by(copy, order).alias("first"), F.max("_arrival").alias("_latest_arrival")
     )
-    no_key = rows.where(F.col("key").isNull()).select(*_OUT_COLUMNS)
-    return first.unionByName(no_key)
+
+
+def _write_batch(target: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where(F.col("first._arrival") == F.col("_latest_arrival"))
+        out = fresh.select(*[F.col(f"first.{c}").alias(c) for c in _OUT_COLUMNS], "_no_key_partition", "_no_key_offset")
+        out.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    return write
 
 
 def start(
@@ -84,12 +94,24 @@ def start(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append the first copy of each trip, with its partition and offset, to
-    the Parquet table ``target``."""
+    """Keep ``target`` holding the first copy of each trip, with its partition
+    and offset."""
     session.configure(spark)
-    rows = deduplicated(topic.read_stream(spark, source), settings)
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).format("parquet")
-    return (writer.trigger(availableNow=True) if available_now else writer).start(target)
+    firsts = earliest_copies(topic.read_stream(spark, source), settings)
+    writer = (
+        firsts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_write_batch(target))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_first_copies(spark: SparkSession, target: str) -> DataFrame:
+    """The first copy of every key written to ``target``: for each key the
+    row of the latest batch that wrote it."""
+    stored = spark.read.schema(_STORED).parquet(target)
+    latest = F.max_by(F.struct(*_OUT_COLUMNS), "batch").alias("row")
+    return stored.groupBy(*_GROUP).agg(latest).select(*[F.col(f"row.{c}").alias(c) for c in _OUT_COLUMNS])
 
 
 def run(spark: SparkSession, source: Topic, target: str, checkpoint: str, **options) -> DataFrame:
@@ -97,5 +119,4 @@ def run(spark: SparkSession, source: Topic, target: str, checkpoint: str, **opti
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(DEDUPED).parquet(target).select(*_OUT_COLUMNS)
-
+    return read_first_copies(spark, target)

@@ -58,3 +58,25 @@ def test_dedupe_keeps_first_copy_across_deliveries(spark, sf0001):
     assert out.count() == first
     keys = out.where(F.col("key").isNotNull()).groupBy("key").count()
     assert keys.where(F.col("count") > 1).count() == 0
+
+
+def test_dedupe_prefers_an_earlier_copy_that_arrives_later(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="farestream-test-")
+    source = FileTopic(path=f"{root}/topic")
+    msgs = table(spark, sf0001, "fare_messages")
+    first = dedupe.run(spark, FileTopic(path=sf0001, file_glob="fare_messages.parquet"), f"{root}/ref", f"{root}/refcp")
+    sample = first.where(F.col("key").isNotNull()).orderBy("partition", "offset").limit(5).select("partition", "offset").collect()
+    picked = F.lit(False)
+    for r in sample:
+        picked = picked | ((F.col("partition") == r.partition) & (F.col("offset") == r.offset))
+    msgs.write.parquet(source.path, mode="append")
+    dedupe.run(spark, source, f"{root}/trips", f"{root}/cp")
+    # made-up earlier copies of five kept trips, delivered after the originals
+    earlier = msgs.where(picked).withColumn("offset", F.col("offset") + 2_000_000).withColumn(
+        "timestamp", F.col("timestamp") - F.expr("INTERVAL 1 DAY")
+    )
+    earlier.write.parquet(source.path, mode="append")
+    out = dedupe.run(spark, source, f"{root}/trips", f"{root}/cp")
+    assert out.count() == first.count()
+    moved = out.where(F.col("offset") >= 2_000_000).count()
+    assert moved == len(sample)
