@@ -49,21 +49,30 @@ def lake_stream(
     stream: DataFrame,
     settings: IngestFilter = DEPLOYED,
     *,
-    day_spread: int = 1,
-    extra: list[str] | None = None,
+    day_spread: int = 8,
+    spread_block_offsets: int = 100_000,
 ) -> DataFrame:
     """Accepted rows of a topic stream in lake form, grouped so that each day
     directory is written by few tasks.
 
-    ``day_spread`` > 1 spreads each day over that many tasks (by a hash of the
-    message position), for topics where one day carries a large share of a
-    micro-batch.  Micro-batch size itself is bounded by the trigger limits of
-    the source."""
-    rows = messages.accepted(stream, settings, extra=extra or ["partition", "offset"])
+    Messages picked up on the day they were published make up the bulk of a
+    live topic, so that day can be hot.  Its rows are spread over up to
+    ``day_spread`` writer tasks by a hash of their offset block
+    (``spread_block_offsets`` offsets per block): a day that spans few
+    blocks stays with one or two writers and few files, while a busy day
+    spans many blocks and is split.  Late rows for past days are few and
+    scattered, so each past day keeps a single writer.  The size of one
+    micro-batch is bounded by the source's trigger limits."""
+    rows = messages.accepted(stream, settings, extra=["offset", "timestamp"])
     keys = [F.col(c) for c in PARTITION_COLUMNS]
     if day_spread > 1:
-        keys.append(F.pmod(F.xxhash64("partition", "offset"), F.lit(day_spread)))
-    return rows.repartition(*keys).drop(*[c for c in ["partition", "offset"] if c not in (extra or [])])
+        on_time = F.to_date("pickup_datetime") == F.to_date("timestamp")
+        block = F.floor(F.col("offset") / F.lit(spread_block_offsets))
+        # Late rows count as block 0, so a quiet day's late and on-time rows
+        # still meet in one writer.
+        block = F.when(on_time, block).otherwise(F.lit(0).cast("bigint"))
+        keys.append(F.pmod(F.xxhash64(block), F.lit(day_spread)))
+    return rows.repartition(*keys).drop("offset", "timestamp")
 
 
 def start(
@@ -73,7 +82,7 @@ def start(
     settings: IngestFilter = DEPLOYED,
     *,
     rows_per_file: int = 100,
-    day_spread: int = 1,
+    day_spread: int = 8,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,

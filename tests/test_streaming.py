@@ -80,3 +80,35 @@ def test_dedupe_prefers_an_earlier_copy_that_arrives_later(spark, sf0001):
     assert out.count() == first.count()
     moved = out.where(F.col("offset") >= 2_000_000).count()
     assert moved == len(sample)
+
+
+def test_busy_live_day_is_spread_and_late_days_are_not(spark):
+    import json
+
+    def message(i, pickup, published, offset):
+        # made-up trip payloads: a busy day published live, and a few late rows
+        value = json.dumps({"key": f"k{i}", "fare_amount": 5.0, "pickup_datetime": pickup,
+                            "pickup_longitude": -73.9, "pickup_latitude": 40.7,
+                            "dropoff_longitude": -73.9, "dropoff_latitude": 40.7, "passenger_count": 1})
+        return (None, value.encode(), "t", 0, offset, published, 0)
+
+    import datetime as dt
+
+    live = [message(i, "2014-12-31 10:00:00 UTC", dt.datetime(2014, 12, 31, 11), i * 1000) for i in range(2000)]
+    late = [message(10_000 + i, "2014-06-01 10:00:00 UTC", dt.datetime(2014, 12, 31, 11), i * 700_000) for i in range(3)]
+    from farestream.schema import TOPIC_RECORD
+
+    df = spark.createDataFrame(live + late, TOPIC_RECORD)
+    spread = ingest.lake_stream(df, DEPLOYED, day_spread=8, spread_block_offsets=100_000)
+    # Tiny shuffles are merged by adaptive execution; look at the placement
+    # the repartition itself asks for.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        placed = spread.select("day", "month", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set(key, before)
+    live_tasks = {r.task for r in placed if r.month == 12}
+    late_tasks = {r.task for r in placed if r.month == 6}
+    assert len(live_tasks) >= 3 and len(late_tasks) == 1
