@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from farestream.operators import messages
 from farestream.operators.filters import IngestFilter, valid_date
-from farestream.plans import lake, models, topic, trips
+from farestream.plans import lake, models, pipeline, topic, trips
 from farestream.plans.tables import table
 
 
@@ -123,3 +125,22 @@ def test_busiest_day_rank_is_dense(spark, sf001):
     n = ranked.count()
     assert sorted(r.rank for r in ranked.collect()) == list(range(1, n + 1))
     assert abs(ranked.agg(F.sum("share")).first()[0] - 1.0) < 1e-9
+
+
+def test_quarantine_holds_exactly_the_invalid_rows(spark, odd, tmp_path):
+    flags = trips.quarantine_invalid(spark, odd, str(tmp_path / "quarantine"))
+    stored = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert stored.count() == flags.where(~F.col("valid")).count()
+    assert stored.where(F.col("valid")).count() == 0
+
+
+def test_csv_export_lines_match_the_summary(spark, sf001):
+    from farestream.operators import aggregates
+
+    lines = {r.date: r for r in pipeline.csv_export(spark, sf001).collect()}
+    summary = aggregates.daily_passenger_stats(table(spark, sf001, "lake_trips")).collect()
+    assert len(lines) == len(summary)
+    for s in summary:
+        line = lines[s.date.isoformat()]
+        assert float(line.average_value) == pytest.approx(s.average_value)
+        assert line.max_value == (None if s.max_value is None else str(s.max_value))
