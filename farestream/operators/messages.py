@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farestream.functions import payload, times
+from farestream.operators.columns import replace_column
 from farestream.operators.filters import IngestFilter
 from farestream.schema import COORDINATES, INGESTED_COLUMNS
 
@@ -59,10 +60,9 @@ def passes(settings: IngestFilter):
 
 
 def to_lake_rows(judged: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Accepted rows in lake form: the count as an integer, the UTC instant
-    (millisecond precision) as ``pickup_datetime`` and its day parts.
-    ``extra`` columns are put in front."""
-    instant = times.to_millis(times.as_session_timestamp(F.col("instant")))
+    """Accepted rows in lake form: the count as an integer, the day parts of
+    the UTC instant, and the instant itself (millisecond precision) as the
+    last column, ``pickup_datetime``.  ``extra`` columns are put in front."""
     parts = times.date_parts(F.col("instant"))
     cols = {
         "key": F.col("key"),
@@ -70,9 +70,11 @@ def to_lake_rows(judged: DataFrame, extra: list[str] | None = None) -> DataFrame
         **{c: F.col(c) for c in COORDINATES},
         "passenger_count": F.col("passenger_count").cast("bigint"),
         **parts,
-        "pickup_datetime": instant,
     }
-    return judged.select(*(extra or []), *[cols[c].alias(c) for c in INGESTED_COLUMNS])
+    body = [c for c in INGESTED_COLUMNS if c != "pickup_datetime"]
+    shaped = judged.select(*(extra or []), *[cols[c].alias(c) for c in body], "instant", "pickup_datetime")
+    instant = times.to_millis(times.as_session_timestamp(F.col("instant")))
+    return replace_column(shaped, "pickup_datetime", instant).drop("instant")
 
 
 def accepted(messages: DataFrame, settings: IngestFilter, extra: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ it uses the directory date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farestream.functions import geo, payload
@@ -184,6 +184,29 @@ def approx_distinct_cells_daily(spark: SparkSession, data_dir: str, lg_config_k:
     )
 
 
+def lake_directory_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day directory: rows, files, rows per file and the directory's share
+    of all rows, to spot hot days and small files.
+
+    Rows are counted per directory and file first (partial aggregation on the
+    map side), so a busy directory never gathers its rows in one task."""
+    per_file = lake_rows(spark, data_dir).groupBy("year", "month", "day", "source_file").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    per_dir = per_file.groupBy("year", "month", "day").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("files")
+    )
+    # One row per directory: a calendar-bounded table, so the global total is cheap.
+    total = F.sum("rows").over(Window.partitionBy())
+    return per_dir.select(
+        directory_date().alias("filed_date"),
+        "rows",
+        "files",
+        (F.col("rows") / F.col("files")).alias("rows_per_file"),
+        (F.col("rows") / total).alias("share"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their own names).
 
 _LAKE_SELECT = ", ".join(LAKE_DATA_COLUMNS)
@@ -291,3 +314,9 @@ LAKE_DECEMBER_2014_SQL = f"""
 SELECT {_LAKE_SELECT} FROM lake_trips
 WHERE make_date(year, month, day) BETWEEN DATE '2014-12-01' AND DATE '2014-12-31'
 """
+
+DIRECTORY_LOAD_SQL = """
+SELECT make_date(year, month, day) AS filed_date, count(*) AS rows, count(DISTINCT source_file) AS files,
+       count(*) / count(DISTINCT source_file) AS rows_per_file, count(*) / sum(count(*)) OVER () AS share
+FROM lake_trips GROUP BY year, month, day
+"""
