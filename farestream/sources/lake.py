@@ -98,21 +98,19 @@ def write_lake(
 
 def file_numbers(df: DataFrame, rows_per_file: int) -> DataFrame:
     """Add ``file_no``: rows of each day directory numbered into consecutive
-    groups of ``rows_per_file``.  ``df`` must read Parquet files (directly
-    or through projections and filters).
-
-    Positions are found without ordering a whole day in one task.  Each row's
-    place is its input file and its row index in that file, both fixed by
-    the data rather than by task scheduling.  Rows are counted per day and
-    input file; a running sum over that small table gives each file's first
-    position within its day; a window within one day and file (bounded by
-    the file's size) numbers the rest."""
+    groups of ``rows_per_file``.  ``df`` must be an unfiltered read of a
+    partitioned lake (directly or through projections), where every file
+    lies in one day directory.
+
+    A row's position in its day is its file's first position plus its row
+    index in the file, both fixed by the data rather than by scheduling.
+    File sizes come from a metadata-only pass (one row per file); a running
+    sum over that small table gives each file's first position.  No step
+    orders or gathers a day's rows in one task."""
     tagged = df.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    in_file = Window.partitionBy(*PARTITION_COLUMNS, "_file").orderBy("_row")
-    numbered = tagged.withColumn("_idx", F.row_number().over(in_file) - 1)
-    counts = tagged.groupBy(*PARTITION_COLUMNS, "_file").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = tagged.groupBy(*PARTITION_COLUMNS, "_file").agg((F.max("_row") + 1).alias("_n"))
     before = Window.partitionBy(*PARTITION_COLUMNS).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*PARTITION_COLUMNS, "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    joined = numbered.join(starts, [*PARTITION_COLUMNS, "_file"])
-    file_no = F.floor((F.col("_start") + F.col("_idx")) / F.lit(rows_per_file)).cast("bigint")
-    return joined.withColumn("file_no", file_no).drop("_file", "_row", "_idx", "_start")
+    starts = sizes.select(*PARTITION_COLUMNS, "_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    joined = tagged.join(starts, [*PARTITION_COLUMNS, "_file"])
+    file_no = F.floor((F.col("_start") + F.col("_row")) / F.lit(rows_per_file)).cast("bigint")
+    return joined.withColumn("file_no", file_no).drop("_file", "_row", "_start")
