@@ -117,7 +117,7 @@ WITH {sql_parts.JUDGED_MESSAGES_CTE}
 SELECT {sql_parts.INGESTED_SELECT} FROM accepted
 """
 
-MESSAGES_SQL = 'SELECT topic, "partition", "offset", "timestamp", "value" FROM fare_messages'
+MESSAGES_SQL = 'SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", "value" FROM fare_messages'
 
 STREAM_DAILY_STATS_SQL = f"""
 WITH {sql_parts.JUDGED_MESSAGES_CTE}
