@@ -1,9 +1,10 @@
 """Running aggregates over the trip stream.
 
 - :func:`start_daily_stats` keeps the daily passenger summary current.  The
-  aggregation state (one row per date) lives in the checkpoint; each
-  micro-batch's changed dates overwrite just their partitions of the summary
-  table, so re-running a batch after a failure writes the same result.
+  aggregation state (one row per date) lives in the checkpoint, and each
+  micro-batch rewrites the summary table whole: it holds one row per
+  calendar date, so the rewrite stays small however much data flows, and
+  re-running a batch after a failure writes the same result.
 - :func:`start_hourly_counts` counts trips per one-hour pickup window,
   accepting messages of any lateness.  Its state and output hold one row per
   hour of the data's time span (a calendar-bounded table), rewritten whole
@@ -72,9 +73,9 @@ def start_daily_stats(
     rows = messages.accepted(topic.read_stream(spark, source), settings)
     daily = rows.groupBy(F.to_date("pickup_datetime").alias("date")).agg(*aggregates.passenger_stats())
     writer = (
-        daily.writeStream.outputMode("update")
+        daily.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: overwrite_dates(batch, target))
+        .foreachBatch(lambda batch, _id: batch.write.mode("overwrite").parquet(target))
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -82,7 +83,7 @@ def start_daily_stats(
 def run_daily_stats(spark: SparkSession, source: Topic, target: str, checkpoint: str, **options) -> DataFrame:
     """Run :func:`start_daily_stats` over everything available; return the summary."""
     _await(start_daily_stats(spark, source, target, checkpoint, available_now=True, **options))
-    return read_dated(spark, target)
+    return spark.read.schema(SUMMARY).parquet(target)
 
 
 def _hourly(rows: DataFrame) -> DataFrame:
