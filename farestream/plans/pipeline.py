@@ -165,8 +165,13 @@ def compact(spark: SparkSession, lake_root: str, *, rows_per_file: int = COMPACT
     fs, old = _hadoop_fs(spark, lake_root)
     _, new = _hadoop_fs(spark, staging)
     _, gone = _hadoop_fs(spark, retired)
+    _, done = _hadoop_fs(spark, f"{staging}/_SUCCESS")
+    if not fs.exists(done):
+        raise OSError(f"the compacted copy at {staging} is incomplete; the lake was left as it was")
+    # Both folders are complete at every point: if the second rename fails,
+    # the old files are at ``retired`` and the compacted ones at ``staging``.
     if not fs.rename(old, gone) or not fs.rename(new, old):
-        raise OSError(f"could not swap the compacted lake into {lake_root}")
+        raise OSError(f"could not swap the compacted lake into {lake_root} (old files: {retired}, new: {staging})")
     return retired
 
 
