@@ -18,7 +18,7 @@ from farestream.plans import sql_parts
 from farestream.plans.tables import message_topic, table
 from farestream.plans.topic import RESUME_GROUP
 from farestream.schema import INGESTED_COLUMNS, TOPIC_RECORD
-from farestream.sources import lake, topic
+from farestream.sources import topic
 from farestream.streaming import dedupe, ingest, stats
 
 
@@ -87,24 +87,14 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = RESUME_
     """Deliver, from ``group``'s committed positions on, the accepted rows
     (with partition and offset) and append them to a lake.
 
-    The lake is written by the streaming ingest started at those positions,
-    so a later restart continues from its own checkpoint."""
+    The ingest job starts at those positions (rejects kept apart as usual);
+    its lake only ever receives appends, and later runs continue from its
+    checkpoint.  The rows returned are the same selection read as a batch,
+    with their topic positions."""
     starts = resume_offsets(spark, data_dir, group)
     source = message_topic(data_dir)
     paths = ingest.IngestPaths.under(session.run_folder(spark, "resume"))
-    rows = messages.accepted(topic.read_stream(spark, source, starting_offsets=starts), DEPLOYED)
-    query = (
-        rows.repartition(*lake.PARTITION_COLUMNS)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{paths.checkpoints}/lake")
-        .option("maxRecordsPerFile", 100)
-        .partitionBy(*lake.PARTITION_COLUMNS)
-        .trigger(availableNow=True)
-        .start(paths.lake)
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    ingest.run(spark, source, paths, DEPLOYED, starting_offsets=starts)
     batch = topic.read_batch(spark, source)
     read = batch.where(topic.from_offsets(starts)) if starts else batch
     return messages.accepted(read, DEPLOYED, extra=["partition", "offset"])

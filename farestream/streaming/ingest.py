@@ -86,12 +86,18 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starting_offsets: dict[int, int] | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the lake and rejects queries and return them."""
+    """Start the lake and rejects queries and return them.
+
+    ``starting_offsets`` (partition -> first offset) sets where a first run
+    starts, for example a consumer group's committed positions; later runs
+    continue from the checkpoint."""
     session.configure(spark)
     limits = {
         "max_files_per_trigger": max_files_per_trigger,
         "max_offsets_per_trigger": max_offsets_per_trigger,
+        "starting_offsets": starting_offsets,
     }
 
     def writer(df: DataFrame, name: str):
