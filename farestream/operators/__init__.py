@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps shared by batch and streaming jobs."""

@@ -1,0 +1 @@
+"""Readers and writers: CSV files, the Parquet lake, topics, nanosecond Parquet."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, running aggregates, keyed dedupe."""

@@ -8,7 +8,6 @@ import json
 
 from pyspark.sql import functions as F
 
-from farestream.functions import payload
 from farestream.operators import messages
 from farestream.operators.fill import zero_fill
 from farestream.plans import lake, pipeline
