@@ -187,6 +187,28 @@ def refresh_summary(spark: SparkSession, summary_path: str, lake_rows: DataFrame
     return stats.read_dated(spark, summary_path)
 
 
+def refresh_summary_from_lake(spark: SparkSession, summary_path: str, lake_root: str, new_rows: DataFrame) -> DataFrame:
+    """:func:`refresh_summary` for a lake partitioned by each row's own pickup
+    day, as the ingest job writes it: only the touched day directories are
+    read back, by partition pruning, instead of the whole lake.
+
+    The touched dates are a calendar-bounded list, read on the driver to
+    become the pruning predicate."""
+    session.configure(spark)
+    touched = [
+        r["date"]
+        for r in new_rows.where(F.col("pickup_datetime").isNotNull())
+        .select(F.to_date("pickup_datetime").alias("date"))
+        .distinct()
+        .collect()
+    ]
+    if not touched:
+        return stats.read_dated(spark, summary_path)
+    rows = lake.read_lake(spark, lake_root).where(lake.directory_date().isin(touched))
+    stats.overwrite_dates(aggregates.daily_passenger_stats(rows), summary_path)
+    return stats.read_dated(spark, summary_path)
+
+
 def write_summary_by_date(spark: SparkSession, lake_rows: DataFrame, summary_path: str) -> DataFrame:
     """Write the full daily summary of ``lake_rows`` partitioned by date, the
     layout :func:`refresh_summary` updates in place."""

@@ -4,6 +4,7 @@ accepted + filtered out + rejected add up to the topic."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -92,8 +93,6 @@ def test_busy_live_day_is_spread_and_late_days_are_not(spark):
                             "dropoff_longitude": -73.9, "dropoff_latitude": 40.7, "passenger_count": 1})
         return (None, value.encode(), "t", 0, offset, published, 0)
 
-    import datetime as dt
-
     live = [message(i, "2014-12-31 10:00:00 UTC", dt.datetime(2014, 12, 31, 11), i * 1000) for i in range(2000)]
     late = [message(10_000 + i, "2014-06-01 10:00:00 UTC", dt.datetime(2014, 12, 31, 11), i * 700_000) for i in range(3)]
     from farestream.schema import TOPIC_RECORD
@@ -112,3 +111,23 @@ def test_busy_live_day_is_spread_and_late_days_are_not(spark):
     live_tasks = {r.task for r in placed if r.month == 12}
     late_tasks = {r.task for r in placed if r.month == 6}
     assert len(live_tasks) >= 3 and len(late_tasks) == 1
+
+
+def test_refresh_from_lake_rewrites_only_touched_days(spark, sf0001):
+    from farestream.operators import aggregates
+    from farestream.plans import pipeline
+
+    paths = ingest.IngestPaths.under(tempfile.mkdtemp(prefix="farestream-test-"))
+    ingest.run(spark, message_topic(sf0001), paths, DEPLOYED)
+    rows = ingest.read_ingested(spark, paths)
+    summary = f"{tempfile.mkdtemp(prefix='farestream-test-')}/summary"
+    pipeline.write_summary_by_date(spark, rows, summary)
+    hot = rows.where(F.to_date("pickup_datetime") == F.lit("2014-12-31").cast("date"))
+    refreshed = pipeline.refresh_summary_from_lake(spark, summary, paths.lake, hot)
+    expected = aggregates.daily_passenger_stats(rows)
+    assert refreshed.exceptAll(expected).count() == 0 and expected.exceptAll(refreshed).count() == 0
+    pruned = ingest.read_ingested(spark, paths).where(
+        F.make_date("year", "month", "day").isin([dt.date(2014, 12, 31)])
+    )
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "make_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
