@@ -180,10 +180,7 @@ def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
     and whether only the free-form patterns could read it."""
     trips = table(spark, data_dir, "taxi_fares")
     text = F.col("pickup_datetime")
-    return trips.select(
-        "key",
-        "pickup_datetime",
-        free_form_instant(text).alias("instant"),
-        (times.instant(text).isNull() & free_form_instant(text).isNotNull()).alias("free_form"),
+    read = trips.select(
+        "key", "pickup_datetime", free_form_instant(text).alias("instant"), times.instant(text).isNull().alias("_loose")
     )
-
+    return read.select("key", "pickup_datetime", "instant", (F.col("_loose") & F.col("instant").isNotNull()).alias("free_form"))
