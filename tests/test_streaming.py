@@ -131,3 +131,35 @@ def test_refresh_from_lake_rewrites_only_touched_days(spark, sf0001):
     )
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "make_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_running_summary_survives_a_restart(spark, sf0001):
+    from farestream.operators import aggregates
+    from farestream.streaming import stats
+
+    root = tempfile.mkdtemp(prefix="farestream-test-")
+    source = FileTopic(path=f"{root}/topic")
+    msgs = table(spark, sf0001, "fare_messages")
+    half = msgs.where(F.col("offset") % 2 == 0)
+    rest = msgs.where(F.col("offset") % 2 == 1)
+    half.write.parquet(source.path, mode="append")
+    stats.run_daily_stats(spark, source, f"{root}/summary", f"{root}/cp")
+    rest.write.parquet(source.path, mode="append")
+    summary = stats.run_daily_stats(spark, source, f"{root}/summary", f"{root}/cp")
+    expected = aggregates.daily_passenger_stats(messages.accepted(msgs, DEPLOYED))
+    assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
+
+
+def test_consolidate_keeps_the_summary_outside_the_lake(spark, sf0001):
+    import pytest
+
+    from farestream.operators import aggregates
+    from farestream.plans import pipeline
+
+    paths = ingest.IngestPaths.under(tempfile.mkdtemp(prefix="farestream-test-"))
+    ingest.run(spark, message_topic(sf0001), paths, DEPLOYED)
+    with pytest.raises(ValueError):
+        pipeline.consolidate(spark, paths.lake, f"{paths.lake}/summary")
+    summary = pipeline.consolidate(spark, paths.lake, f"{tempfile.mkdtemp(prefix='farestream-test-')}/summary")
+    expected = aggregates.daily_passenger_stats(ingest.read_ingested(spark, paths))
+    assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
