@@ -1,4 +1,4 @@
-"""Judging topic messages the way the ingest job does.
+"""Classifying topic messages the way the ingest job does.
 
 Every message is decoded, its pickup time parsed, and then it is either
 rejected with a reason, filtered out by the ingest filter, or accepted.
@@ -26,7 +26,7 @@ from farestream.schema import COORDINATES, INGESTED_COLUMNS
 REASONS = ["undecodable", "bad_time", "bad_count"]
 
 
-def judge(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def classify(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decoded messages with ``wall_clock``, ``instant`` (both UTC-free
     ``TIMESTAMP_NTZ``) and ``reason`` (null for messages that are not
     rejected).  ``keep`` lists topic-record columns carried along."""
@@ -55,11 +55,11 @@ def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def passes(settings: IngestFilter):
-    """The filter test of ``settings`` over judged messages."""
+    """The filter test of ``settings`` over classified messages."""
     return settings.condition(F.col("wall_clock"), F.col("pickup_longitude"), F.col("pickup_latitude"))
 
 
-def to_lake_rows(judged: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def to_lake_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Accepted rows in lake form: the count as an integer, the day parts of
     the UTC instant, and the instant itself (millisecond precision) as the
     last column, ``pickup_datetime``.  ``extra`` columns are put in front."""
@@ -72,26 +72,26 @@ def to_lake_rows(judged: DataFrame, extra: list[str] | None = None) -> DataFrame
         **parts,
     }
     body = [c for c in INGESTED_COLUMNS if c != "pickup_datetime"]
-    shaped = judged.select(*(extra or []), *[cols[c].alias(c) for c in body], "instant", "pickup_datetime")
+    shaped = classified.select(*(extra or []), *[cols[c].alias(c) for c in body], "instant", "pickup_datetime")
     instant = times.to_millis(times.as_session_timestamp(F.col("instant")))
     return replace_column(shaped, "pickup_datetime", instant).drop("instant")
 
 
 def accepted(messages: DataFrame, settings: IngestFilter, extra: list[str] | None = None) -> DataFrame:
     """Lake rows of the messages that are not rejected and pass ``settings``."""
-    judged = judge(messages, keep=extra or [])
-    kept = keep_rows(judged, F.col("reason").isNull() & passes(settings))
+    classified = classify(messages, keep=extra or [])
+    kept = keep_rows(classified, F.col("reason").isNull() & passes(settings))
     return to_lake_rows(kept, extra)
 
 
 def rejected(messages: DataFrame) -> DataFrame:
     """One row per rejected message: ``partition``, ``offset``, ``reason``."""
-    judged = judge(messages, keep=["partition", "offset"])
-    return keep_rows(judged.select("partition", "offset", "reason"), F.col("reason").isNotNull())
+    classified = classify(messages, keep=["partition", "offset"])
+    return keep_rows(classified.select("partition", "offset", "reason"), F.col("reason").isNotNull())
 
 
 def outcome(settings: IngestFilter) -> Column:
-    """``rejected``, ``accepted`` or ``filtered_out`` for a judged message."""
+    """``rejected``, ``accepted`` or ``filtered_out`` for a classified message."""
     return (
         F.when(F.col("reason").isNotNull(), F.lit("rejected"))
         .when(passes(settings), F.lit("accepted"))

@@ -70,9 +70,9 @@ def _text(field: str) -> str:
     )
 
 
-# Every message decoded, judged and placed: one row per message with its
+# Every message decoded, classified and placed: one row per message with its
 # position, create time, trip fields, wall clock, instant and reject reason.
-JUDGED_MESSAGES_CTE = f"""
+CLASSIFIED_MESSAGES_CTE = f"""
 texts AS (
   SELECT "partition", "offset", "timestamp", try(decode("value")) AS txt FROM fare_messages
 ),
@@ -96,7 +96,7 @@ fields AS (
          CASE WHEN decoded THEN {_number('passenger_count')} END AS passenger_count
   FROM decoded
 ),
-judged AS (
+classified AS (
   SELECT *,
          {wall_clock('pickup_datetime')} AS wall_clock,
          {instant('pickup_datetime')} AS instant,
@@ -111,7 +111,7 @@ accepted AS (
          dropoff_longitude, dropoff_latitude, CAST(passenger_count AS BIGINT) AS passenger_count,
          CAST(year(instant) AS INTEGER) AS year, CAST(month(instant) AS INTEGER) AS month,
          CAST(day(instant) AS INTEGER) AS day, instant AS pickup_datetime
-  FROM judged
+  FROM classified
   WHERE reason IS NULL AND wall_clock >= {DEPLOYED_START} AND wall_clock <= {DEPLOYED_END}
 )
 """

@@ -103,28 +103,28 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = RESUME_
 # Reference SQL (DuckDB, tables as views under their own names).
 
 INGESTED_ROWS_SQL = f"""
-WITH {sql_parts.JUDGED_MESSAGES_CTE}
+WITH {sql_parts.CLASSIFIED_MESSAGES_CTE}
 SELECT {sql_parts.INGESTED_SELECT} FROM accepted
 """
 
 MESSAGES_SQL = 'SELECT topic, "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp", "value" FROM fare_messages'
 
 STREAM_DAILY_STATS_SQL = f"""
-WITH {sql_parts.JUDGED_MESSAGES_CTE}
+WITH {sql_parts.CLASSIFIED_MESSAGES_CTE}
 SELECT CAST(pickup_datetime AS DATE) AS date, avg(passenger_count) AS average_value,
        max(passenger_count) AS max_value, min(passenger_count) AS min_value
 FROM accepted GROUP BY 1
 """
 
 HOURLY_COUNTS_SQL = f"""
-WITH {sql_parts.JUDGED_MESSAGES_CTE}
+WITH {sql_parts.CLASSIFIED_MESSAGES_CTE}
 SELECT date_trunc('hour', instant) AS window_start, date_trunc('hour', instant) + INTERVAL 1 HOUR AS window_end,
        count(*) AS trips, CAST(coalesce(sum(CAST(passenger_count AS BIGINT)), 0) AS BIGINT) AS passengers
-FROM judged WHERE reason IS NULL GROUP BY 1, 2
+FROM classified WHERE reason IS NULL GROUP BY 1, 2
 """
 
 RESUMED_ROWS_SQL = f"""
-WITH {sql_parts.JUDGED_MESSAGES_CTE},
+WITH {sql_parts.CLASSIFIED_MESSAGES_CTE},
 latest AS (
   SELECT "partition", max_by(committed_offset, (committed_at, committed_offset)) AS start
   FROM offset_commits WHERE group_id = '{RESUME_GROUP}' GROUP BY ALL),
@@ -136,7 +136,7 @@ WHERE s.start IS NULL OR a."offset" >= s.start
 """
 
 FIRST_COPIES_SQL = f"""
-WITH {sql_parts.JUDGED_MESSAGES_CTE}
+WITH {sql_parts.CLASSIFIED_MESSAGES_CTE}
 SELECT "partition", "offset", {sql_parts.INGESTED_SELECT} FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS rn FROM accepted)
 WHERE key IS NULL OR rn = 1

@@ -56,8 +56,8 @@ _STORED = T.StructType(
 def earliest_copies(stream: DataFrame, settings: IngestFilter = DEPLOYED) -> DataFrame:
     """Per key, the earliest accepted copy so far (``first``) and the arrival
     times of that copy and of the key's latest copy."""
-    judged = messages.judge(stream, keep=["partition", "offset", "timestamp"])
-    kept = messages.keep_rows(judged, F.col("reason").isNull() & messages.passes(settings))
+    classified = messages.classify(stream, keep=["partition", "offset", "timestamp"])
+    kept = messages.keep_rows(classified, F.col("reason").isNull() & messages.passes(settings))
     rows = messages.to_lake_rows(kept, extra=["partition", "offset", "timestamp"])
     no_key = F.col("key").isNull()
     rows = rows.withColumns(

@@ -112,7 +112,7 @@ def start(
         .partitionBy(*PARTITION_COLUMNS)
         .start(paths.lake)
     )
-    refused = messages.judge(topic.read_stream(spark, source, **limits), keep=["topic", "partition", "offset", "timestamp", "value"])
+    refused = messages.classify(topic.read_stream(spark, source, **limits), keep=["topic", "partition", "offset", "timestamp", "value"])
     refused = messages.keep_rows(
         refused.select("topic", "partition", "offset", "timestamp", "reason", "value"), F.col("reason").isNotNull()
     )

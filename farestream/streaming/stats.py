@@ -95,8 +95,8 @@ def _hourly(rows: DataFrame) -> DataFrame:
 
 def _valid_rows(spark: SparkSession, source: Topic, **limits) -> DataFrame:
     """Decoded, parsed and unrejected messages in lake form, with no filter."""
-    judged = messages.judge(topic.read_stream(spark, source, **limits), keep=["timestamp"])
-    return messages.to_lake_rows(messages.keep_rows(judged, F.col("reason").isNull()), extra=["timestamp"])
+    classified = messages.classify(topic.read_stream(spark, source, **limits), keep=["timestamp"])
+    return messages.to_lake_rows(messages.keep_rows(classified, F.col("reason").isNull()), extra=["timestamp"])
 
 
 def start_hourly_counts(spark: SparkSession, source: Topic, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:

@@ -35,15 +35,15 @@ CASES = [
 def test_decode_and_reasons(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(CASES)], "offset bigint, value binary")
     df = df.withColumn("partition", F.lit(0)).withColumn("timestamp", F.current_timestamp())
-    judged = {r.offset: r for r in messages.judge(df, keep=["offset"]).collect()}
+    classified = {r.offset: r for r in messages.classify(df, keep=["offset"]).collect()}
     for i, (_, decoded, reason) in enumerate(CASES):
-        assert judged[i].decoded is decoded, i
-        assert judged[i].reason == reason, i
-    assert judged[3].pickup_datetime == "0"
-    assert judged[1].passenger_count == 1.0
-    assert judged[4].pickup_longitude is None and judged[4].key == "k1"
-    assert judged[5].fare_amount is None and judged[5].key == "k1"
-    assert all(getattr(judged[6], c) is None for c in TRIP.fieldNames())
+        assert classified[i].decoded is decoded, i
+        assert classified[i].reason == reason, i
+    assert classified[3].pickup_datetime == "0"
+    assert classified[1].passenger_count == 1.0
+    assert classified[4].pickup_longitude is None and classified[4].key == "k1"
+    assert classified[5].fare_amount is None and classified[5].key == "k1"
+    assert all(getattr(classified[6], c) is None for c in TRIP.fieldNames())
 
 
 def test_json_encode_round_trip(spark, odd):

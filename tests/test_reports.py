@@ -67,8 +67,8 @@ def test_hot_cells_bounds(spark, sf001):
 
 def test_settings_sweep_matches_one_filter_at_a_time(spark, sf001):
     sweep = {r.run_id: r for r in topic.settings_sweep(spark, sf001).collect()}
-    judged = messages.judge(table(spark, sf001, "fare_messages"), keep=[]).cache()
-    rejected = judged.where(F.col("reason").isNotNull()).count()
+    classified = messages.classify(table(spark, sf001, "fare_messages"), keep=[]).cache()
+    rejected = classified.where(F.col("reason").isNotNull()).count()
     for s in table(spark, sf001, "ingest_settings").collect():
         got = sweep[s.run_id]
         given = [d for d in (s.start_date, s.end_date) if d is not None]
@@ -76,10 +76,10 @@ def test_settings_sweep_matches_one_filter_at_a_time(spark, sf001):
             assert got.mode == "invalid" and got.accepted is None and got.rejected is None
             continue
         f = IngestFilter(s.start_date, s.end_date, s.longitude_min, s.longitude_max, s.latitude_min, s.latitude_max)
-        ok = judged.where(F.col("reason").isNull())
+        ok = classified.where(F.col("reason").isNull())
         accepted = ok.where(messages.passes(f)).count()
         assert (got.mode, got.accepted, got.filtered_out, got.rejected) == (f.mode, accepted, ok.count() - accepted, rejected)
-    judged.unpersist()
+    classified.unpersist()
 
 
 def test_fare_model_beats_the_mean(spark, sf01):

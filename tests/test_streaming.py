@@ -1,4 +1,4 @@
-"""Streaming invariants: the stream writes what the batch judge accepts, a
+"""Streaming invariants: the stream writes what the batch classification accepts, a
 restart adds nothing, every row sits in its own day's directory, and
 accepted + filtered out + rejected add up to the topic."""
 
@@ -38,8 +38,8 @@ def test_ingest_equals_batch_and_restart_adds_nothing(spark, sf0001):
 
     total = table(spark, sf0001, "fare_messages").count()
     rejected = ingest.read_rejects(spark, paths).count()
-    judged = messages.judge(table(spark, sf0001, "fare_messages"), keep=[])
-    filtered = judged.where(F.col("reason").isNull() & ~messages.passes(DEPLOYED)).count()
+    classified = messages.classify(table(spark, sf0001, "fare_messages"), keep=[])
+    filtered = classified.where(F.col("reason").isNull() & ~messages.passes(DEPLOYED)).count()
     assert first + filtered + rejected == total
 
 
