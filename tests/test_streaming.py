@@ -163,3 +163,18 @@ def test_consolidate_keeps_the_summary_outside_the_lake(spark, sf0001):
     summary = pipeline.consolidate(spark, paths.lake, f"{tempfile.mkdtemp(prefix='farestream-test-')}/summary")
     expected = aggregates.daily_passenger_stats(ingest.read_ingested(spark, paths))
     assert summary.exceptAll(expected).count() == 0 and expected.exceptAll(summary).count() == 0
+
+
+def test_lake_files_store_the_instant_last_in_milliseconds(spark, sf0001):
+    import glob
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    paths = ingest.IngestPaths.under(tempfile.mkdtemp(prefix="farestream-test-"))
+    ingest.run(spark, message_topic(sf0001), paths, DEPLOYED)
+    files = glob.glob(f"{paths.lake}/year=*/month=*/day=*/*.parquet")
+    schema = pq.read_schema(files[0])
+    assert schema.names[-1] == "pickup_datetime"
+    assert schema.field("pickup_datetime").type == pa.timestamp("ms", tz="UTC")
+    assert "year" not in schema.names
