@@ -153,6 +153,31 @@ def fare_quantiles_daily(spark: SparkSession, data_dir: str, accuracy: int = 10_
     ).select("date", "trips", F.col("_q")[0].alias("median_fare"), F.col("_q")[1].alias("p90_fare"))
 
 
+# A trip is an outlier when its fare per km is this many times above, or
+# below, its day's median.
+OUTLIER_FACTOR = 3.0
+
+
+def fare_outliers(spark: SparkSession, data_dir: str, factor: float = OUTLIER_FACTOR, accuracy: int = 10_000) -> DataFrame:
+    """Trips whose fare per km is more than ``factor`` times above or below
+    the median fare per km of their day, among the trips the daily price
+    index counts (fare > 0, 0.1 to 100 km).
+
+    The daily medians come from a mergeable quantile sketch per day; that
+    table holds one row per calendar date, and the join back to the trips is
+    broadcast by adaptive execution once its size is known."""
+    km = geo.trip_km()
+    trips = _timed(lake_rows(spark, data_dir)).select(
+        "key", "fare_amount", F.to_date("pickup_datetime").alias("date"), km.alias("distance_km")
+    )
+    kept = trips.where((F.col("fare_amount") > 0) & F.col("distance_km").between(0.1, 100.0))
+    priced = kept.withColumn("fare_per_km", F.col("fare_amount") / F.col("distance_km"))
+    medians = priced.groupBy("date").agg(F.percentile_approx("fare_per_km", 0.5, accuracy).alias("day_median"))
+    joined = priced.join(medians, "date")
+    far = (F.col("fare_per_km") > F.col("day_median") * factor) | (F.col("fare_per_km") * factor < F.col("day_median"))
+    return joined.where(far).select("date", "key", "fare_amount", "distance_km", "fare_per_km", "day_median")
+
+
 def _area_cells(df: DataFrame) -> DataFrame:
     kept = _timed(df).where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
     return kept.withColumns(
@@ -320,3 +345,14 @@ SELECT make_date(year, month, day) AS filed_date, count(*) AS rows, count(DISTIN
        count(*) / count(DISTINCT source_file) AS rows_per_file, count(*) / sum(count(*)) OVER () AS share
 FROM lake_trips GROUP BY year, month, day
 """
+
+FARE_OUTLIERS_SQL = f"""
+WITH priced AS (
+  SELECT CAST(pickup_datetime AS DATE) AS date, key, fare_amount, {_KM} AS distance_km FROM lake_trips
+  WHERE pickup_datetime IS NOT NULL AND fare_amount > 0),
+kept AS (SELECT *, fare_amount / distance_km AS fare_per_km FROM priced WHERE distance_km BETWEEN 0.1 AND 100),
+medians AS (SELECT date, quantile_disc(fare_per_km, 0.5) AS day_median FROM kept GROUP BY date)
+SELECT date, key, fare_amount, distance_km, fare_per_km, day_median
+FROM kept JOIN medians USING (date)
+WHERE fare_per_km > day_median * {OUTLIER_FACTOR} OR fare_per_km * {OUTLIER_FACTOR} < day_median
+"""
