@@ -30,23 +30,33 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_ingested(spark, paths).select(*INGESTED_COLUMNS)
 
 
-def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the whole topic as a stream into a Parquet copy and return it:
-    every message once, bytes unchanged."""
-    root = session.run_folder(spark, "subscribe")
+SUBSCRIBED_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
+
+
+def copy_topic(spark: SparkSession, source: topic.Topic, target: str, checkpoint: str) -> DataFrame:
+    """Append everything new on ``source`` to a Parquet copy at ``target`` and
+    return the copy.  Read positions live in ``checkpoint``, so each message
+    lands in the copy exactly once across stops and restarts."""
     query = (
-        topic.read_stream(spark, message_topic(data_dir))
-        .select("topic", "partition", "offset", "timestamp", "value")
+        topic.read_stream(spark, source)
+        .select(*SUBSCRIBED_COLUMNS)
         .writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(f"{root}/messages")
+        .start(target)
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    fields = [TOPIC_RECORD[c] for c in ["topic", "partition", "offset", "timestamp", "value"]]
-    return spark.read.schema(T.StructType(fields)).parquet(f"{root}/messages")
+    fields = [TOPIC_RECORD[c] for c in SUBSCRIBED_COLUMNS]
+    return spark.read.schema(T.StructType(fields)).parquet(target)
+
+
+def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the whole topic as a stream into a Parquet copy and return it:
+    every message once, bytes unchanged."""
+    root = session.run_folder(spark, "subscribe")
+    return copy_topic(spark, message_topic(data_dir), f"{root}/messages", f"{root}/checkpoint")
 
 
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,19 @@ def test_lake_files_store_the_instant_last_in_milliseconds(spark, sf0001):
     assert schema.names[-1] == "pickup_datetime"
     assert schema.field("pickup_datetime").type == pa.timestamp("ms", tz="UTC")
     assert "year" not in schema.names
+
+
+def test_topic_copy_is_exactly_once_across_restarts(spark, sf0001):
+    from farestream.plans.streams import SUBSCRIBED_COLUMNS, copy_topic
+
+    root = tempfile.mkdtemp(prefix="farestream-test-")
+    source = FileTopic(path=f"{root}/topic")
+    msgs = table(spark, sf0001, "fare_messages")
+    msgs.where(F.col("partition") < 3).write.parquet(source.path, mode="append")
+    first = copy_topic(spark, source, f"{root}/copy", f"{root}/cp").count()
+    msgs.where(F.col("partition") >= 3).write.parquet(source.path, mode="append")
+    copy_topic(spark, source, f"{root}/copy", f"{root}/cp")
+    copied = copy_topic(spark, source, f"{root}/copy", f"{root}/cp")
+    expected = msgs.select(*SUBSCRIBED_COLUMNS)
+    assert first < copied.count() == msgs.count()
+    assert copied.exceptAll(expected).count() == 0 and expected.exceptAll(copied).count() == 0
