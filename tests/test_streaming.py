@@ -194,3 +194,19 @@ def test_topic_copy_is_exactly_once_across_restarts(spark, sf0001):
     expected = msgs.select(*SUBSCRIBED_COLUMNS)
     assert first < copied.count() == msgs.count()
     assert copied.exceptAll(expected).count() == 0 and expected.exceptAll(copied).count() == 0
+
+
+def test_hourly_counts_survive_a_restart(spark, sf0001):
+    from farestream.streaming import stats
+
+    root = tempfile.mkdtemp(prefix="farestream-test-")
+    source = FileTopic(path=f"{root}/topic")
+    msgs = table(spark, sf0001, "fare_messages")
+    msgs.where(F.col("partition") < 2).write.parquet(source.path, mode="append")
+    stats.run_hourly_counts(spark, source, f"{root}/hourly", f"{root}/cp")
+    msgs.where(F.col("partition") >= 2).write.parquet(source.path, mode="append")
+    resumed = stats.run_hourly_counts(spark, source, f"{root}/hourly", f"{root}/cp")
+    whole = stats.run_hourly_counts(
+        spark, FileTopic(path=sf0001, file_glob="fare_messages.parquet"), f"{root}/whole", f"{root}/cp2"
+    )
+    assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
