@@ -16,6 +16,10 @@ named by batch id and overwritten on a retry, so writes are exactly-once; a
 read keeps, per key, the row of the latest batch that wrote it.
 
 Rows with a null key are never merged: each is its own group.
+
+The state holds one entry per distinct key ever seen, so the job uses
+Spark's RocksDB state store, which keeps state on local disk rather than in
+executor memory.  A restart keeps using the store its checkpoint recorded.
 """
 
 from __future__ import annotations
@@ -40,6 +44,8 @@ DEDUPED = T.StructType(
     ]
 )
 _OUT_COLUMNS = DEDUPED.fieldNames()
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Grouping columns: the key, plus the position for rows without a key so that
 # each of those forms its own group.
 _GROUP = ["key", "_no_key_partition", "_no_key_offset"]
@@ -97,6 +103,7 @@ def start(
     """Keep ``target`` holding the first copy of each trip, with its partition
     and offset."""
     session.configure(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     firsts = earliest_copies(topic.read_stream(spark, source), settings)
     writer = (
         firsts.writeStream.outputMode("update")
