@@ -77,10 +77,27 @@ def to_lake_rows(classified: DataFrame, extra: list[str] | None = None) -> DataF
     return replace_column(shaped, "pickup_datetime", instant).drop("instant")
 
 
-def accepted(messages: DataFrame, settings: IngestFilter, extra: list[str] | None = None) -> DataFrame:
-    """Lake rows of the messages that are not rejected and pass ``settings``."""
-    classified = classify(messages, keep=extra or [])
-    kept = keep_rows(classified, F.col("reason").isNull() & passes(settings))
+def accepted(
+    messages: DataFrame, settings: IngestFilter, extra: list[str] | None = None, *, fail_on_reject: bool = False
+) -> DataFrame:
+    """Lake rows of the messages that are not rejected and pass ``settings``.
+
+    With ``fail_on_reject`` a message that would be rejected fails the job
+    instead, with its position and reason in the error."""
+    carry = extra or []
+    if fail_on_reject:
+        carry = list(dict.fromkeys([*carry, "partition", "offset"]))
+    classified = classify(messages, keep=carry)
+    condition = F.col("reason").isNull() & passes(settings)
+    if fail_on_reject:
+        where = F.concat_ws(
+            " ", F.lit("message at partition"), F.col("partition").cast("string"), F.lit("offset"),
+            F.col("offset").cast("string"), F.lit("rejected:"), F.col("reason"),
+        )
+        # Evaluated first, so a rejected message raises before the rest of
+        # the condition can short-circuit it away.
+        condition = F.assert_true(F.col("reason").isNull(), where).isNull() & condition
+    kept = keep_rows(classified, condition)
     return to_lake_rows(kept, extra)
 
 

@@ -51,6 +51,7 @@ def lake_stream(
     *,
     day_spread: int = 8,
     spread_block_offsets: int = 100_000,
+    fail_on_reject: bool = False,
 ) -> DataFrame:
     """Accepted rows of a topic stream in lake form, grouped so that each day
     directory is written by few tasks.
@@ -63,7 +64,7 @@ def lake_stream(
     spans many blocks and is split.  Late rows for past days are few and
     scattered, so each past day keeps a single writer.  The size of one
     micro-batch is bounded by the source's trigger limits."""
-    rows = messages.accepted(stream, settings, extra=["offset", "timestamp"])
+    rows = messages.accepted(stream, settings, extra=["offset", "timestamp"], fail_on_reject=fail_on_reject)
     keys = [F.col(c) for c in PARTITION_COLUMNS]
     if day_spread > 1:
         on_time = F.to_date("pickup_datetime") == F.to_date("timestamp")
@@ -83,6 +84,7 @@ def start(
     *,
     rows_per_file: int = 100,
     day_spread: int = 8,
+    on_error: str = "reject",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
@@ -92,7 +94,11 @@ def start(
 
     ``starting_offsets`` (partition -> first offset) sets where a first run
     starts, for example a consumer group's committed positions; later runs
-    continue from the checkpoint."""
+    continue from the checkpoint.  ``on_error="fail"`` stops the job at the
+    first message that would be rejected, naming its position and reason,
+    instead of writing it to the rejects table."""
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error must be 'reject' or 'fail'")
     session.configure(spark)
     limits = {
         "max_files_per_trigger": max_files_per_trigger,
@@ -104,7 +110,8 @@ def start(
         w = df.writeStream.outputMode("append").option("checkpointLocation", f"{paths.checkpoints}/{name}")
         return w.trigger(availableNow=True) if available_now else w
 
-    rows = lake_stream(topic.read_stream(spark, source, **limits), settings, day_spread=day_spread)
+    stream = topic.read_stream(spark, source, **limits)
+    rows = lake_stream(stream, settings, day_spread=day_spread, fail_on_reject=on_error == "fail")
     lake_query = (
         writer(rows, "lake")
         .format("parquet")

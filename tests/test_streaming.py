@@ -210,3 +210,21 @@ def test_hourly_counts_survive_a_restart(spark, sf0001):
         spark, FileTopic(path=sf0001, file_glob="fare_messages.parquet"), f"{root}/whole", f"{root}/cp2"
     )
     assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
+
+
+def test_ingest_can_fail_on_the_first_reject(spark, sf0001):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root = tempfile.mkdtemp(prefix="farestream-test-")
+    source = FileTopic(path=f"{root}/topic")
+    msgs = table(spark, sf0001, "fare_messages")
+    good = msgs.join(messages.rejected(msgs).select("partition", "offset"), ["partition", "offset"], "left_anti")
+    good.write.parquet(source.path, mode="append")
+    paths = ingest.IngestPaths.under(f"{root}/ingest")
+    ingest.run(spark, source, paths, DEPLOYED, on_error="fail")
+    # a made-up broken payload, truncated mid-object
+    broken = spark.createDataFrame([(None, b'{"key": "x", "fare_amount": 1', "t", 0, 10**9, None, 0)], msgs.schema)
+    broken.write.parquet(source.path, mode="append")
+    with pytest.raises(StreamingQueryException):
+        ingest.run(spark, source, paths, DEPLOYED, on_error="fail")
