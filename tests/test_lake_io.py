@@ -95,3 +95,39 @@ def test_nanosecond_times_truncate_toward_the_past(spark):
     for key, n in zip("abcd", nanos):
         expect = None if n is None else epoch + dt.timedelta(milliseconds=n // 1_000_000)
         assert got[key] == expect, key
+
+
+def test_consolidate_reads_plain_day_folders_and_empty_lakes(spark):
+    from farestream.plans import pipeline
+
+    root = _fresh()
+    # made-up rows in the plain year/month/day folders of the earlier writer,
+    # one of them filed under another day's folder
+    placed = {
+        (2013, 6, 1): [("a", 1, dt.datetime(2013, 6, 1, 9)), ("b", 3, dt.datetime(2013, 6, 2, 1))],
+        (2013, 6, 2): [("c", None, dt.datetime(2013, 6, 2, 5)), ("d", 2, None)],
+    }
+    for (y, m, d), rows in placed.items():
+        folder = f"{root}/{y}/{m}/{d}"
+        os.makedirs(folder)
+        t = pa.table(
+            {
+                "key": [r[0] for r in rows],
+                "passenger_count": pa.array([r[1] for r in rows], pa.int64()),
+                "pickup_datetime": pa.array([r[2] for r in rows], pa.timestamp("ms")),
+            }
+        )
+        pq.write_table(t, f"{folder}/data_20130601_000000.parquet")
+    schema = T.StructType(
+        [
+            T.StructField("key", T.StringType()),
+            T.StructField("passenger_count", T.LongType()),
+            *[T.StructField(c, T.IntegerType()) for c in ("year", "month", "day")],
+            T.StructField("pickup_datetime", T.TimestampNTZType()),
+        ]
+    )
+    summary = pipeline.consolidate(spark, root, f"{_fresh()}/summary", layout="directories", schema=schema)
+    got = {r.date.isoformat(): (r.average_value, r.max_value, r.min_value) for r in summary.collect()}
+    assert got == {"2013-06-01": (1.0, 1, 1), "2013-06-02": (3.0, 3, 3)}
+    empty = pipeline.consolidate(spark, _fresh(), f"{_fresh()}/summary", schema=NTZ_LAKE)
+    assert empty.count() == 0
