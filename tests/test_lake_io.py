@@ -131,3 +131,20 @@ def test_consolidate_reads_plain_day_folders_and_empty_lakes(spark):
     assert got == {"2013-06-01": (1.0, 1, 1), "2013-06-02": (3.0, 3, 3)}
     empty = pipeline.consolidate(spark, _fresh(), f"{_fresh()}/summary", schema=NTZ_LAKE)
     assert empty.count() == 0
+
+
+def test_csv_outputs_have_one_header_and_one_file(spark, sf0001):
+    import glob
+
+    from farestream.operators import aggregates
+    from farestream.schema import SUMMARY
+
+    summary = aggregates.daily_passenger_stats(table(spark, sf0001, "lake_trips")).select(*SUMMARY.fieldNames())
+    target = f"{_fresh()}/summary"
+    csv.write_csv(summary, target, single_file=True)
+    files = glob.glob(f"{target}/*.csv")
+    assert len(files) == 1
+    lines = open(files[0]).read().splitlines()
+    assert lines[0] == "date,average_value,max_value,min_value"
+    assert len(lines) == summary.count() + 1
+    assert all(len(line.split(",")[0]) == 10 for line in lines[1:])
