@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farestream.schema import TRIP
@@ -19,6 +20,10 @@ _READ = {
     "enforceSchema": "true",
 }
 
+# Quoted empty text ("") is read as this marker and turned back into an
+# empty string, so that it stays apart from an empty field, which is null.
+_EMPTY_TEXT = "\u0000\u0001empty\u0001\u0000"
+
 # Write options: a header line, nulls as empty fields, text quoted whenever it
 # holds a delimiter, quote or surrounding white space so that it reads back
 # unchanged.
@@ -34,10 +39,24 @@ _WRITE = {
 }
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType = TRIP) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType = TRIP, *, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files with a header line through ``schema``; the schema is
-    never inferred, so key texts keep every character."""
-    return spark.read.schema(schema).options(**_READ).csv(path)
+    never inferred, so key texts keep every character.
+
+    ``multi_line`` accepts quoted text spanning lines; it reads each file in
+    one task, so leave it off for large single files without such text."""
+    options = {**_READ, "multiLine": "true" if multi_line else "false", "emptyValue": _EMPTY_TEXT}
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    return raw.select(*[_restore_empty(f) for f in schema.fields])
+
+
+def _restore_empty(field: T.StructField):
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        c = F.when(c == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(c)
+    return c.alias(field.name)
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False, mode: str = "errorifexists") -> None:
@@ -52,4 +71,4 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False, mode: str
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV files with a header back as text columns, one row per line."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**_READ).csv(path)
+    return read_csv(spark, path, schema)

@@ -49,3 +49,26 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == trips.parse_pickup_times(spark, sf0001).collect()
+
+
+texts = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(list('ab ,"\;x0-:.')), max_size=12),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(texts, texts, st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))), min_size=1, max_size=30))
+def test_csv_round_trip_of_awkward_text(spark, rows):
+    import tempfile
+
+    from farestream.schema import TRIP
+    from farestream.sources import csv
+
+    # made-up trip rows with text full of delimiters, quotes and padding
+    full = [(k if k is not None else "k", f, t, f, f, f, f, f) for k, t, f in rows]
+    df = spark.createDataFrame(full, TRIP)
+    target = f"{tempfile.mkdtemp(prefix='farestream-test-')}/csv"
+    csv.write_csv(df, target)
+    back = csv.read_csv(spark, target)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
