@@ -57,7 +57,7 @@ texts = st.one_of(
 )
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(texts, texts, st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))), min_size=1, max_size=30))
 def test_csv_round_trip_of_awkward_text(spark, rows):
     import tempfile
@@ -72,3 +72,22 @@ def test_csv_round_trip_of_awkward_text(spark, rows):
     csv.write_csv(df, target)
     back = csv.read_csv(spark, target)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+payload_texts = st.one_of(st.none(), st.text(max_size=20))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(payload_texts, payload_texts, st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))), min_size=1, max_size=30))
+def test_payload_round_trip_of_awkward_text(spark, rows):
+    from farestream.functions import payload
+    from farestream.operators.fill import zero_fill
+    from farestream.plans.pipeline import trip_messages
+    from farestream.schema import TRIP
+
+    # made-up trip rows whose text holds quotes, escapes and any unicode
+    df = spark.createDataFrame([(k, f, t, f, f, f, f, f) for k, t, f in rows], TRIP)
+    values = trip_messages(df).select(F.col("value").cast("binary").alias("value"))
+    decoded = payload.decode_messages(values, keep=[]).drop("decoded")
+    filled = zero_fill(df)
+    assert decoded.exceptAll(filled).count() == 0 and filled.exceptAll(decoded).count() == 0
