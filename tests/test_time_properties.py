@@ -53,7 +53,7 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf0001):
 
 texts = st.one_of(
     st.none(),
-    st.text(alphabet=st.sampled_from(list('ab ,"\;x0-:.')), max_size=12),
+    st.text(alphabet=st.sampled_from(list('ab ,"\\;x0-:.')), max_size=12),
 )
 
 
