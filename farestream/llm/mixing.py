@@ -29,12 +29,12 @@ BLOCK_CHARS = 65_536
 RESOLUTION = 1_000
 # Each source is summed up in this many parts, so no task takes a whole source.
 PARTS = 4_096
+ORDER_TASKS = 32
 
 
-def due_first(blocks: Column) -> Column:
-    """The order of one round: an array of (source, number) with ``blocks[s]`` entries for
-    source ``s``, numbered from 0.  Both count from 0."""
-    places = F.aggregate(blocks, F.lit(0).cast("long"), lambda a, b: a + b)
+def due_first(blocks: Column, places: Column) -> Column:
+    """The order of one round of ``places`` blocks, the sum of ``blocks``: an array of (source,
+    number) with ``blocks[s]`` entries for source ``s``.  Both count from 0."""
 
     def step(state: Column, place: Column) -> Column:
         # Windows of a source's next block: released at floor(done / w), due at ceil((done + 1) / w), w = m / places.
@@ -70,7 +70,10 @@ def block_places(sources: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
         F.transform("list", lambda x: F.greatest(F.lit(0), F.least(x["each"], x["blocks"] - F.col("round") * x["each"]))).alias("counts"),
         F.aggregate("list", F.lit(0).cast("long"), lambda a, x: a + F.least(x["blocks"], F.col("round") * x["each"])).alias("start"),
     )
-    orders = rounds.select("counts").distinct().select("counts", due_first(F.col("counts")).alias("order"))
+    places = F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("places")
+    # A round's order is worked out place by place, so different rounds go to different tasks.
+    orders = rounds.select("counts").distinct().repartition(ORDER_TASKS).select("counts", places)
+    orders = orders.select("counts", due_first(F.col("counts"), F.col("places")).alias("order"))
     placed = rounds.join(orders, "counts").select("list", "round", "start", F.posexplode("order").alias("at", "next"))
     source = F.col("list")[F.col("next.s")]
     return placed.select(source["key"].alias("source_key"), (F.col("round") * source["each"] + F.col("next.k")).alias("block"), (F.col("start") + F.col("at")).alias("place"))

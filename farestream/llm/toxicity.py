@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestream.llm.words import WordIds, Words, in_pieces, spread, split_words
+from farestream.llm.words import WordIds, Words, in_pieces, pieces, spread, split_words
 
 EDGES = ".,;:!?\"'()[]{}<>«»„“”…-–—*_"
 
@@ -84,8 +84,12 @@ def fit_chain(texts: pa.Array, labels: np.ndarray, categories: list[str], folds:
     """``labels``: a row of zeros and ones per text, in the order of ``categories``."""
     numbers: dict[str, int] = {}
     numbered = WordIds(lambda words: [[numbers.setdefault(t, len(numbers)) for t in terms(w)] for w in words])
-    docs, ids = _incidence(split_words(texts), numbered)
-    n, chosen = len(texts), set()
+    found, n, chosen = [], 0, set()
+    for piece in pieces(texts):
+        docs, ids = _incidence(split_words(piece), numbered)
+        found.append((docs + n, ids))
+        n += len(piece)
+    docs, ids = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ([], [])))
     seen = np.bincount(ids, minlength=len(numbers)).astype(float)
     for y in labels.T:
         share = y.mean() if n else 0.0

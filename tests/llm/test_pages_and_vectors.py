@@ -54,7 +54,7 @@ def test_alignment_makes_optional_repeated_and_slots():
 
 def test_every_source_stays_within_a_block_of_its_target(spark):
     for blocks in ([7, 2, 1], [1, 1, 1], [50, 30, 15, 4, 1], [13], [0, 3]):
-        order = spark.range(1).select(mixing.due_first(F.array(*[F.lit(b).cast("long") for b in blocks])).alias("o")).first().o
+        order = spark.range(1).select(mixing.due_first(F.array(*[F.lit(b).cast("long") for b in blocks]), F.lit(sum(blocks)).cast("long")).alias("o")).first().o
         done, total = [0] * len(blocks), sum(blocks)
         assert len(order) == total
         for t, x in enumerate(order, 1):
