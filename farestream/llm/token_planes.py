@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import re
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from farestream.llm.tables import stored
 from farestream.llm.words import WordIds, pieces, spread, split_words
 
 MAGIC, PLANES = b"TPL1", 4
@@ -78,7 +78,7 @@ class Shard:
         return np.concatenate(found)[start - skip : stop - skip]
 
 
-_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @lru_cache(maxsize=2)
@@ -93,8 +93,9 @@ def _word_ids(path: str) -> WordIds:
     as_text = dict(zip((b for b in range(256) if b not in shown), range(256, 512)))
 
     def encode(words: list[str]) -> list[list[int]]:
-        # A lower-case word of letters is one unit of the model: no need to normalise and split it.
-        plain = [bool(_PLAIN.fullmatch(w)) and unicodedata.is_normalized("NFC", w) for w in words]
+        # A word of Latin-1 letters is one unit of the model once in lower case: no need to normalise and split it.
+        plain = [bool(_PLAIN.fullmatch(w)) for w in words]
+        words = [w.lower() if p else w for w, p in zip(words, plain)]
         rest = iter(tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
         model = tokenizer.model.tokenize
         return [
@@ -181,5 +182,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     # One row for each shard of millions of ids: a hundred million rows would hold 10 ** 14 ids.
-    placed = shards.select("part", "shard", "doc_ids", "data").join(starts, ["part", "shard"])
+    placed = shards.select("part", "shard", "doc_ids", "data").join(stored(starts, "starts"), ["part", "shard"])
     return placed.select("doc_ids", "data", "before").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
