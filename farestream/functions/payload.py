@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from farestream.schema import PAYLOAD
 
 _CORRUPT = "_unparsed"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
 
@@ -50,9 +51,23 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None, schema:
     # The second parse runs only for the rare corrupt records.
     m = F.col("_m")
     is_object = F.when(m.isNotNull() & m[_CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys("_text").isNotNull()
+        F.json_object_keys("_text").isNotNull() & F.try_parse_json("_text").isNotNull()
     )
+    # The parser stops at the end of the first object; as a list, the text must hold that object alone.
+    is_object &= F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1
     decoded = F.coalesce(F.is_valid_utf8("_text") & is_object, F.lit(False))
-    flagged = parsed.select(*carry, decoded.alias("decoded"), "_m")
-    fields = [F.when(F.col("decoded"), m[f.name]).alias(f.name) for f in schema.fields]
+    flagged = parsed.select(*carry, decoded.alias("decoded"), "_text", "_m")
+    fields = [F.when(F.col("decoded"), _value(m[f.name], f)).alias(f.name) for f in schema.fields]
     return flagged.select(*carry, "decoded", *fields)
+
+
+def _value(parsed: Column, field: T.StructField) -> Column:
+    """A parsed field: the text "NaN" is no number, and a number in a text field
+    keeps the digits it was written with."""
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        return F.when(~F.isnan(parsed), parsed)
+    if isinstance(field.dataType, T.StringType):
+        name = "".join(c if c.isalnum() or c == "_" else "\\" + c for c in field.name)
+        written = F.regexp_extract("_text", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+        return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]|[0-9]E") & (written != ""), written).otherwise(parsed)
+    return parsed

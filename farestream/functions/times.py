@@ -30,8 +30,8 @@ _WHITE_SPACE = " \t\n\r\f\u000b"
 # Accepted shapes; offsets are limited to the range java.time accepts.
 ACCEPTED_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2} UTC"
-    r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-](0[0-9]|1[0-8]):[0-5][0-9]))$"
+    r"( [0-9]{2}:[0-9]{2}:[0-5][0-9] UTC"
+    r"|T[0-9]{2}:[0-9]{2}:[0-5][0-9](Z|[+-](0[0-9]|1[0-8]):[0-5][0-9]))$"
 )
 
 
@@ -41,7 +41,7 @@ def trimmed(text: Column) -> Column:
 
 
 def _field(t: Column, pos: int, length: int) -> Column:
-    return F.substring(t, pos, length).cast("int")
+    return F.substring(t, pos, length).try_cast("int")
 
 
 def wall_clock(text: Column) -> Column:
@@ -64,7 +64,7 @@ def offset_seconds(text: Column) -> Column:
     t = trimmed(text)
     sign = F.when(F.substring(t, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = _field(t, 21, 2) * 60 + _field(t, 24, 2)
-    has_offset = F.length(t) == 25
+    has_offset = (F.length(t) == 25) & t.rlike(ACCEPTED_TIME)
     return F.when(has_offset, sign * minutes * 60).otherwise(F.lit(0))
 
 

@@ -164,8 +164,8 @@ def fare_outliers(spark: SparkSession, data_dir: str, factor: float = OUTLIER_FA
     index counts (fare > 0, 0.1 to 100 km).
 
     The daily medians come from a mergeable quantile sketch per day; that
-    table holds one row per calendar date, and the join back to the trips is
-    broadcast by adaptive execution once its size is known."""
+    table holds one row per calendar date, so it is sent to the trips however
+    many there are."""
     km = geo.trip_km()
     trips = _timed(lake_rows(spark, data_dir)).select(
         "key", "fare_amount", F.to_date("pickup_datetime").alias("date"), km.alias("distance_km")
@@ -173,7 +173,7 @@ def fare_outliers(spark: SparkSession, data_dir: str, factor: float = OUTLIER_FA
     kept = trips.where((F.col("fare_amount") > 0) & F.col("distance_km").between(0.1, 100.0))
     priced = kept.withColumn("fare_per_km", F.col("fare_amount") / F.col("distance_km"))
     medians = priced.groupBy("date").agg(F.percentile_approx("fare_per_km", 0.5, accuracy).alias("day_median"))
-    joined = priced.join(medians, "date")
+    joined = priced.join(F.broadcast(medians), "date")
     far = (F.col("fare_per_km") > F.col("day_median") * factor) | (F.col("fare_per_km") * factor < F.col("day_median"))
     return joined.where(far).select("date", "key", "fare_amount", "distance_km", "fare_per_km", "day_median")
 

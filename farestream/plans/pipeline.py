@@ -148,9 +148,18 @@ def compact(spark: SparkSession, lake_root: str, *, rows_per_file: int = COMPACT
     that write has completed is the lake folder swapped for it (the old
     files stay in the returned folder for the caller to retire).  Each
     output file's rows are assigned by :func:`lake.file_numbers`, so a busy
-    day is spread over many tasks while its file count stays minimal."""
+    day is spread over many tasks while its file count stays minimal.
+
+    Files that arrive in the meantime are moved into the new folder as they
+    are.  A lake that a streaming job writes is refused: its list of committed
+    files would no longer match.  Compact such a lake into a table of its own
+    by :func:`refile`."""
     session.configure(spark)
+    fs, stream_log = _hadoop_fs(spark, f"{lake_root.rstrip('/')}/_spark_metadata")
+    if fs.exists(stream_log):
+        raise ValueError(f"{lake_root} is written by a streaming job, which keeps a list of its files")
     rows = lake.read_lake(spark, lake_root, schema=schema)
+    known = {_below(lake_root, f) for f in rows.inputFiles()}
     numbered = lake.file_numbers(rows, rows_per_file)
     staging = f"{lake_root.rstrip('/')}.compacting-{uuid.uuid4().hex}"
     (
@@ -172,9 +181,21 @@ def compact(spark: SparkSession, lake_root: str, *, rows_per_file: int = COMPACT
     # the old files are at ``retired`` and the compacted ones at ``staging``.
     if not fs.rename(old, gone) or not fs.rename(new, old):
         raise OSError(f"could not swap the compacted lake into {lake_root} (old files: {retired}, new: {staging})")
+    for late in {_below(retired, f) for f in lake.read_lake(spark, retired, schema=schema).inputFiles()} - known:
+        _, start = _hadoop_fs(spark, f"{retired}/{late}")
+        _, end = _hadoop_fs(spark, f"{lake_root.rstrip('/')}/{late}")
+        fs.mkdirs(end.getParent())
+        if not fs.rename(start, end):
+            raise OSError(f"could not move the new file {retired}/{late} into {lake_root}")
     return retired
 
 
+def _below(root: str, file: str) -> str:
+    """The path of ``file`` from the folder ``root`` on."""
+    name = root.rstrip("/").rsplit("/", 1)[-1]
+    return file.split(f"/{name}/", 1)[1]
+
+
 def refresh_summary(spark: SparkSession, summary_path: str, lake_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Bring a date-partitioned daily summary up to date after ``new_rows``
     arrived in the lake (``lake_rows`` already includes them): only the

@@ -28,7 +28,7 @@ def wall_clock(column: str) -> str:
 def offset_seconds(column: str) -> str:
     t = trimmed(column)
     return (
-        f"(CASE WHEN length({t}) = 25 THEN (CASE WHEN substr({t}, 20, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CASE WHEN length({t}) = 25 AND regexp_full_match({t}, '{ACCEPTED_TIME}') THEN (CASE WHEN substr({t}, 20, 1) = '-' THEN -1 ELSE 1 END) * "
         f"(CAST(substr({t}, 21, 2) AS INTEGER) * 3600 + CAST(substr({t}, 24, 2) AS INTEGER) * 60) ELSE 0 END)"
     )
 

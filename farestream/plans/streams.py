@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farestream import session
-from farestream.operators import messages
 from farestream.operators.filters import DEPLOYED
 from farestream.plans import sql_parts
 from farestream.plans.tables import message_topic, table
 from farestream.plans.topic import RESUME_GROUP
-from farestream.schema import INGESTED_COLUMNS, TOPIC_RECORD
-from farestream.sources import topic
+from farestream.schema import INGESTED_COLUMNS, TOPIC_RECORD, lake_schema
+from farestream.sources import lake, topic
 from farestream.streaming import dedupe, ingest, stats
 
 
@@ -80,7 +79,7 @@ def dedupe_messages_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_offsets(spark: SparkSession, data_dir: str, group: str = RESUME_GROUP) -> dict[int, int]:
     """Where ``group`` resumes on each partition: its latest commit (ties: the
     larger offset); partitions with no commit, or a commit past the end,
-    start from the earliest offset and are left out.
+    start from the earliest offset.
 
     One entry per topic partition, the same shape a Kafka source takes as
     ``startingOffsets``."""
@@ -89,8 +88,8 @@ def resume_offsets(spark: SparkSession, data_dir: str, group: str = RESUME_GROUP
         F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("start")
     )
     ends = table(spark, data_dir, "fare_messages").groupBy("partition").agg((F.max("offset") + 1).alias("end"))
-    usable = latest.join(ends, "partition").where(F.col("start") <= F.col("end"))
-    return {int(r["partition"]): int(r["start"]) for r in usable.collect()}
+    usable = F.when(F.col("start") <= F.col("end"), F.col("start")).otherwise(topic.EARLIEST)
+    return {int(r[0]): int(r[1]) for r in ends.join(latest, "partition", "left").select("partition", usable).collect()}
 
 
 def resume_from_commits(spark: SparkSession, data_dir: str, group: str = RESUME_GROUP) -> DataFrame:
@@ -99,15 +98,20 @@ def resume_from_commits(spark: SparkSession, data_dir: str, group: str = RESUME_
 
     The ingest job starts at those positions (rejects kept apart as usual);
     its lake only ever receives appends, and later runs continue from its
-    checkpoint.  The rows returned are the same selection read as a batch,
-    with their topic positions."""
-    starts = resume_offsets(spark, data_dir, group)
-    source = message_topic(data_dir)
+    checkpoint.  The rows returned are read from that lake."""
     paths = ingest.IngestPaths.under(session.run_folder(spark, "resume"))
-    ingest.run(spark, source, paths, DEPLOYED, starting_offsets=starts)
-    batch = topic.read_batch(spark, source)
-    read = batch.where(topic.from_offsets(starts)) if starts else batch
-    return messages.accepted(read, DEPLOYED, extra=["partition", "offset"])
+    starts = resume_offsets(spark, data_dir, group)
+    ingest.run(spark, message_topic(data_dir), paths, DEPLOYED, starting_offsets=starts, positions=True)
+    places = [TOPIC_RECORD[c] for c in ("partition", "offset")]
+    written = lake.read_lake(spark, paths.lake, schema=T.StructType([*places, *lake_schema().fields]))
+    return written.select("partition", "offset", *INGESTED_COLUMNS)
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages the ingest job refuses, with the first reason that applies,
+    kept in a table of their own with its own restart point."""
+    paths = ingest.IngestPaths.under(session.run_folder(spark, "rejects"))
+    return ingest.run_rejects(spark, message_topic(data_dir), paths).select("partition", "offset", "reason")
 
 
 # Reference SQL (DuckDB, tables as views under their own names).

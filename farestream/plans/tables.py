@@ -33,5 +33,5 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def message_topic(data_dir: str) -> FileTopic:
-    """The ``fare_messages`` table of ``data_dir`` as a file topic."""
-    return FileTopic(path=data_dir.rstrip("/"), file_glob="fare_messages.parquet")
+    """The ``fare_messages`` table of ``data_dir``, one file or a folder of files, as a file topic."""
+    return FileTopic(path=path(data_dir, "fare_messages"))

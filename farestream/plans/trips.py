@@ -126,8 +126,9 @@ def trip_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = trips(spark, data_dir).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     flags = quality.rule_flags()
     copies = F.col("copies")
-    sums = [F.sum(F.when(c, copies).otherwise(0)).alias(n) for n, c in flags.items()]
-    totals = grouped.agg(*sums, F.sum(copies).alias("all"), F.sum(copies - 1).alias("repeated"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    sums = [total(F.when(c, copies).otherwise(0)).alias(n) for n, c in flags.items()]
+    totals = grouped.agg(*sums, total(copies).alias("all"), total(copies - 1).alias("repeated"))
     names = [*flags, "all", "repeated"]
     stacked = ", ".join(f"'{n}', `{n}`" for n in names)
     return totals.select(F.expr(f"stack({len(names)}, {stacked}) as (rule, rows)")).select(
@@ -222,7 +223,7 @@ def key_timestamp_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     A key reads as a timestamp when it is ``yyyy-MM-dd HH:mm:ss`` plus a dot
     and fraction digits; only the first six digits survive the reading."""
     key = F.col("key")
-    shaped = key.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+$")
+    shaped = key.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]+$")
     micros = F.substring(F.rpad(F.substring_index(key, ".", -1), 6, "0"), 1, 6)
     seconds = F.concat(F.substring(key, 18, 2), F.lit("."), micros).cast("decimal(8,6)")
     fields = [F.substring(key, pos, n).cast("int") for pos, n in [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2)]]
@@ -361,7 +362,7 @@ SELECT as_timestamp, count(*) AS keys FROM (
   SELECT DISTINCT key, try_strptime(substr(key, 1, 19) || '.' || rpad(substr(split_part(key, '.', 2), 1, 6), 6, '0'),
                                     '%Y-%m-%d %H:%M:%S.%f') AS as_timestamp
   FROM taxi_fares
-  WHERE regexp_full_match(key, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\.[0-9]+$'))
+  WHERE regexp_full_match(key, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\\.[0-9]+$'))
 WHERE as_timestamp IS NOT NULL
 GROUP BY as_timestamp HAVING count(*) >= 2
 """

@@ -7,6 +7,7 @@ time rather than at session creation.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,12 +39,14 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, lakes and written tables.
 
     It is taken from ``spark.checkpoint.dir`` (the folder the cluster shares
-    between executors).  Only when that setting is absent, as in local runs,
-    a fresh folder is made and registered as the checkpoint folder.
+    between executors).  A local run without that setting gets a fresh folder,
+    which is registered as the checkpoint folder; a cluster needs the setting.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="farestream-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -23,17 +23,18 @@ from farestream.schema import TOPIC_RECORD
 
 TRIP_TOPIC = "trip_fare_events"
 
+# Kafka's number for the earliest offset a partition still holds.
+EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A folder of Parquet files with topic records.
+    """A folder of Parquet files with topic records, or a single such file.
 
-    ``file_glob`` restricts reads to matching file names in the folder;
     ``partitions`` is the number of topic partitions new messages spread over.
     """
 
     path: str
-    file_glob: str | None = None
     topic: str = TRIP_TOPIC
     partitions: int = 6
 
@@ -49,13 +50,6 @@ class KafkaTopic:
 Topic = FileTopic | KafkaTopic
 
 
-def _file_reader(reader, source: FileTopic):
-    reader = reader.schema(TOPIC_RECORD)
-    if source.file_glob:
-        reader = reader.option("pathGlobFilter", source.file_glob)
-    return reader
-
-
 def read_stream(
     spark: SparkSession,
     source: Topic,
@@ -67,24 +61,32 @@ def read_stream(
     """The topic as an unbounded stream, from the earliest offset on the first
     run and from the checkpoint afterwards.
 
-    ``starting_offsets`` (partition -> first offset to read) applies to a
-    first run only, as Kafka's ``startingOffsets`` does.  Trigger limits bound
-    how much one micro-batch reads."""
+    ``starting_offsets`` (partition -> first offset to read, or ``EARLIEST``)
+    must list every partition of a Kafka topic, which then applies them to a
+    first run only.  A file topic leaves out earlier messages on every run:
+    offsets only rise, so what arrives later is never left out.  Trigger
+    limits bound how much one micro-batch reads.
+
+    Messages that expired before they were read fail a Kafka stream."""
     if isinstance(source, KafkaTopic):
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.bootstrap_servers)
             .option("subscribe", source.topic)
             .option("startingOffsets", _kafka_offsets(source.topic, starting_offsets))
-            .option("failOnDataLoss", "false")
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load().select(*TOPIC_RECORD.fieldNames())
-    reader = _file_reader(spark.readStream, source)
+    reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source.path)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source.path)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        # Spark streams from folders only: read the one file of its folder.
+        stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    else:
+        stream = reader.parquet(source.path)
     if starting_offsets:
         stream = stream.where(from_offsets(starting_offsets))
     return stream
@@ -102,7 +104,7 @@ def read_batch(spark: SparkSession, source: Topic) -> DataFrame:
             .load()
             .select(*TOPIC_RECORD.fieldNames())
         )
-    return _file_reader(spark.read, source).parquet(source.path)
+    return spark.read.schema(TOPIC_RECORD).parquet(source.path)
 
 
 def _kafka_offsets(topic: str, offsets: dict[int, int] | None) -> str:

@@ -32,6 +32,11 @@ from farestream.sources import lake, topic
 from farestream.sources.topic import Topic
 
 
+# Offsets of a topic partition whose rows for one day share a writer task.
+SPREAD_BLOCK_OFFSETS = 100_000
+LATE_BLOCKS = 16
+
+
 @dataclass(frozen=True)
 class IngestPaths:
     """Where one ingest deployment keeps its lake, rejects and checkpoints."""
@@ -49,31 +54,48 @@ def lake_stream(
     stream: DataFrame,
     settings: IngestFilter = DEPLOYED,
     *,
-    day_spread: int = 8,
-    spread_block_offsets: int = 100_000,
+    spread_block_offsets: int = SPREAD_BLOCK_OFFSETS,
     fail_on_reject: bool = False,
+    positions: bool = False,
 ) -> DataFrame:
-    """Accepted rows of a topic stream in lake form, grouped so that each day
-    directory is written by few tasks.
-
-    Messages picked up on the day they were published make up the bulk of a
-    live topic, so that day can be hot.  Its rows are spread over up to
-    ``day_spread`` writer tasks by a hash of their offset block
-    (``spread_block_offsets`` offsets per block): a day that spans few
-    blocks stays with one or two writers and few files, while a busy day
-    spans many blocks and is split.  Late rows for past days are few and
-    scattered, so each past day keeps a single writer.  The size of one
-    micro-batch is bounded by the source's trigger limits."""
-    rows = messages.accepted(stream, settings, extra=["offset", "timestamp"], fail_on_reject=fail_on_reject)
-    keys = [F.col(c) for c in PARTITION_COLUMNS]
-    if day_spread > 1:
-        on_time = F.to_date("pickup_datetime") == F.to_date("timestamp")
-        block = F.floor(F.col("offset") / F.lit(spread_block_offsets))
-        # Late rows count as block 0, so a quiet day's late and on-time rows
-        # still meet in one writer.
-        block = F.when(on_time, block).otherwise(F.lit(0).cast("bigint"))
-        keys.append(F.pmod(F.xxhash64(block), F.lit(day_spread)))
-    return rows.repartition(*keys).drop("offset", "timestamp")
+    """Accepted rows of a topic stream in lake form, grouped by day directory.
+
+    A day's rows are split between writer tasks by blocks of
+    ``spread_block_offsets`` offsets; rows published after their day lie further
+    apart, so they are split by blocks ``LATE_BLOCKS`` times as long.  A hot day,
+    live or published in bulk, spans many blocks and gets as many writers; a day
+    within one block keeps a single one.  ``positions`` keeps the columns ``partition``
+    and ``offset``."""
+    rows = messages.accepted(stream, settings, extra=["partition", "offset", "timestamp"], fail_on_reject=fail_on_reject)
+    on_time = F.to_date("pickup_datetime") == F.to_date("timestamp")
+    length = F.when(on_time, spread_block_offsets).otherwise(spread_block_offsets * LATE_BLOCKS)
+    rows = rows.repartition(*PARTITION_COLUMNS, F.floor(F.col("offset") / length)).drop("timestamp")
+    return rows if positions else rows.drop("partition", "offset")
+
+
+def refused_stream(stream: DataFrame) -> DataFrame:
+    """Refused messages of a topic stream with the reason, in the form of REJECTS."""
+    classified = messages.classify(stream, keep=["topic", "partition", "offset", "timestamp", "value"])
+    return messages.keep_rows(classified.select(*REJECTS.fieldNames()), F.col("reason").isNotNull())
+
+
+def _writer(df: DataFrame, paths: IngestPaths, name: str, available_now: bool = True):
+    w = df.writeStream.outputMode("append").option("checkpointLocation", f"{paths.checkpoints}/{name}")
+    return w.trigger(availableNow=True) if available_now else w
+
+
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_rejects(spark: SparkSession, source: Topic, paths: IngestPaths) -> DataFrame:
+    """Append the messages refused since the last run to the rejects table, and return the table.
+    The restart point is that of the ingest job's own rejects query."""
+    session.configure(spark)
+    _finish(_writer(refused_stream(topic.read_stream(spark, source)), paths, "rejects").format("parquet").start(paths.rejects))
+    return read_rejects(spark, paths)
 
 
 def start(
@@ -83,7 +105,8 @@ def start(
     settings: IngestFilter = DEPLOYED,
     *,
     rows_per_file: int = 100,
-    day_spread: int = 8,
+    spread_block_offsets: int = SPREAD_BLOCK_OFFSETS,
+    positions: bool = False,
     on_error: str = "reject",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
@@ -96,7 +119,8 @@ def start(
     starts, for example a consumer group's committed positions; later runs
     continue from the checkpoint.  ``on_error="fail"`` stops the job at the
     first message that would be rejected, naming its position and reason,
-    instead of writing it to the rejects table."""
+    instead of writing it to the rejects table.  ``positions`` stores each
+    row's ``partition`` and ``offset`` in the lake."""
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
     session.configure(spark)
@@ -106,24 +130,17 @@ def start(
         "starting_offsets": starting_offsets,
     }
 
-    def writer(df: DataFrame, name: str):
-        w = df.writeStream.outputMode("append").option("checkpointLocation", f"{paths.checkpoints}/{name}")
-        return w.trigger(availableNow=True) if available_now else w
-
     stream = topic.read_stream(spark, source, **limits)
-    rows = lake_stream(stream, settings, day_spread=day_spread, fail_on_reject=on_error == "fail")
+    rows = lake_stream(stream, settings, spread_block_offsets=spread_block_offsets, fail_on_reject=on_error == "fail", positions=positions)
     lake_query = (
-        writer(rows, "lake")
+        _writer(rows, paths, "lake", available_now)
         .format("parquet")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*PARTITION_COLUMNS)
         .start(paths.lake)
     )
-    refused = messages.classify(topic.read_stream(spark, source, **limits), keep=["topic", "partition", "offset", "timestamp", "value"])
-    refused = messages.keep_rows(
-        refused.select("topic", "partition", "offset", "timestamp", "reason", "value"), F.col("reason").isNotNull()
-    )
-    rejects_query = writer(refused, "rejects").format("parquet").start(paths.rejects)
+    refused = refused_stream(topic.read_stream(spark, source, **limits))
+    rejects_query = _writer(refused, paths, "rejects", available_now).format("parquet").start(paths.rejects)
     return lake_query, rejects_query
 
 
@@ -131,9 +148,7 @@ def run(spark: SparkSession, source: Topic, paths: IngestPaths, settings: Ingest
     """Ingest everything available now, then stop; raise if a query failed."""
     queries = start(spark, source, paths, settings, available_now=True, **options)
     for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+        _finish(q)
 
 
 def read_ingested(spark: SparkSession, paths: IngestPaths) -> DataFrame:

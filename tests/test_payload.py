@@ -28,6 +28,10 @@ CASES = [
     (None, False, "undecodable"),
     (b"[1, 2]", False, "undecodable"),
     (b"null", False, "undecodable"),
+    (GOOD.replace(b'"', b"'"), False, "undecodable"),
+    (GOOD + b" xyz", False, "undecodable"),
+    (GOOD + GOOD, False, "undecodable"),
+    (GOOD.replace(b'"fare_amount": 5', b'"fare_amount": NaN'), False, "undecodable"),
     (GOOD.replace(b"k1", b"k\xff\xfe"), False, "undecodable"),
 ]
 
@@ -69,3 +73,13 @@ def test_keep_rows_parses_once(spark, sf0001):
 
     plan = accepted_with_position(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_numbers_and_texts_keep_their_meaning(spark):
+    from farestream.functions import payload
+
+    values = [GOOD.replace(b'"fare_amount": 5', b'"fare_amount": "NaN"'), GOOD.replace(b'"k1"', b"1.50"), b"  " + GOOD + b"\n"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset int, value binary")
+    rows = {r.offset: r for r in payload.decode_messages(df, keep=["offset"]).collect()}
+    assert all(r.decoded for r in rows.values())
+    assert rows[0].fare_amount is None and rows[1].key == "1.50" and rows[2].key == "k1"

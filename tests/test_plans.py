@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from farestream.plans import lake, pipeline, topic, trips
+from farestream.plans import lake, pipeline, streams, topic, trips
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas", "ApplyInPandasWithState"]
 
@@ -42,7 +42,7 @@ def test_area_filter_reaches_the_scan(spark, sf001):
     [
         topic.json_decode,
         topic.ingest_accounting,
-        topic.ingest_rejects,
+        streams.ingest_rejects,
         topic.lake_vs_topic_reconcile,
         trips.trip_validation_report,
         trips.parse_pickup_times,

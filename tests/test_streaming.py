@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from farestream.operators import messages
@@ -65,7 +66,7 @@ def test_dedupe_prefers_an_earlier_copy_that_arrives_later(spark, sf0001):
     root = tempfile.mkdtemp(prefix="farestream-test-")
     source = FileTopic(path=f"{root}/topic")
     msgs = table(spark, sf0001, "fare_messages")
-    first = dedupe.run(spark, FileTopic(path=sf0001, file_glob="fare_messages.parquet"), f"{root}/ref", f"{root}/refcp")
+    first = dedupe.run(spark, FileTopic(path=f"{sf0001}/fare_messages.parquet"), f"{root}/ref", f"{root}/refcp")
     sample = first.where(F.col("key").isNotNull()).orderBy("partition", "offset").limit(5).select("partition", "offset").collect()
     picked = F.lit(False)
     for r in sample:
@@ -98,7 +99,7 @@ def test_busy_live_day_is_spread_and_late_days_are_not(spark):
     from farestream.schema import TOPIC_RECORD
 
     df = spark.createDataFrame(live + late, TOPIC_RECORD)
-    spread = ingest.lake_stream(df, DEPLOYED, day_spread=8, spread_block_offsets=100_000)
+    spread = ingest.lake_stream(df, DEPLOYED, spread_block_offsets=100_000)
     # Tiny shuffles are merged by adaptive execution; look at the placement
     # the repartition itself asks for.
     key = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -207,7 +208,7 @@ def test_hourly_counts_survive_a_restart(spark, sf0001):
     msgs.where(F.col("partition") >= 2).write.parquet(source.path, mode="append")
     resumed = stats.run_hourly_counts(spark, source, f"{root}/hourly", f"{root}/cp")
     whole = stats.run_hourly_counts(
-        spark, FileTopic(path=sf0001, file_glob="fare_messages.parquet"), f"{root}/whole", f"{root}/cp2"
+        spark, FileTopic(path=f"{sf0001}/fare_messages.parquet"), f"{root}/whole", f"{root}/cp2"
     )
     assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
 
@@ -228,3 +229,40 @@ def test_ingest_can_fail_on_the_first_reject(spark, sf0001):
     broken.write.parquet(source.path, mode="append")
     with pytest.raises(StreamingQueryException):
         ingest.run(spark, source, paths, DEPLOYED, on_error="fail")
+
+
+def test_topic_of_several_files_is_read_in_full(spark, odd, tmp_path):
+    from farestream.plans import streams
+    from farestream.plans.tables import table
+
+    one, many = table(spark, odd, "fare_messages"), str(tmp_path)
+    one.repartition(4).write.parquet(f"{many}/fare_messages.parquet")
+    table(spark, odd, "offset_commits").write.parquet(f"{many}/offset_commits.parquet")
+    jobs = ["topic_subscribe", "ingest_stream", "ingest_rejects", "resume_from_commits", "stream_daily_stats", "hourly_pickup_counts", "dedupe_messages_by_key"]
+    for job in (getattr(streams, name) for name in jobs):
+        a, b = job(spark, odd), job(spark, many)
+        assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job.__name__
+
+
+def test_bulk_published_hot_day_has_several_writers(spark, sf001):
+    from farestream.plans.tables import table
+
+    rows = ingest.lake_stream(table(spark, sf001, "fare_messages"), DEPLOYED, spread_block_offsets=10)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        hot = rows.where("year = 2014 and month = 12 and day = 31").select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set(key, before)
+    assert hot >= 4
+
+
+def test_compaction_refuses_a_lake_under_ingest(spark, odd):
+    from farestream.plans import pipeline
+
+    paths = ingest.IngestPaths.under(tempfile.mkdtemp(prefix="farestream-test-"))
+    ingest.run(spark, message_topic(odd), paths, DEPLOYED)
+    with pytest.raises(ValueError, match="streaming job"):
+        pipeline.compact(spark, paths.lake)
+    assert ingest.read_ingested(spark, paths).count() > 0

@@ -91,3 +91,10 @@ def test_payload_round_trip_of_awkward_text(spark, rows):
     decoded = payload.decode_messages(values, keep=[]).drop("decoded")
     filled = zero_fill(df)
     assert decoded.exceptAll(filled).count() == 0 and filled.exceptAll(decoded).count() == 0
+
+
+def test_malformed_times_give_null(spark):
+    # Made-up texts, several of 25 characters like one with an offset.
+    texts = ["March 4, 2014 10:30:15 AM", "pickup time not recorded;", "2014-03-04 00:00:60 UTC", "2014-03-04T10:00:60Z", "x" * 25, "2014-03-04T10:00:00+xx:yy"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {tuple(r) for r in df.select(times.wall_clock(F.col("t")), times.instant(F.col("t"))).collect()} == {(None, None)}
