@@ -189,7 +189,7 @@ def document_language(text: Column, field: Field) -> Column:
         if not field.languages:
             return {"lang": np.full(len(piece), UNKNOWN, object), "score": np.zeros(len(piece))}
         if not held:
-            held.append(WordIds(lambda ws: [features(w, field.lexicon) for w in ws], remembered=200_000))
+            held.append(WordIds(lambda ws: [features(w, field.lexicon) for w in ws]))
         words, found = label_words(piece, field, held[0])
         sizes = np.diff(words.starts)
         total = np.stack([np.bincount(words.texts, weights=p, minlength=len(piece)) for p in found.T], axis=1)
@@ -210,7 +210,7 @@ def word_languages(text: Column, field: Field) -> Column:
     @F.arrow_udf("array<struct<word:string,lang:string,score:double>>")
     def run(texts: pa.Array) -> pa.Array:
         if not held:
-            held.append(WordIds(lambda ws: [features(w, field.lexicon) for w in ws], remembered=200_000))
+            held.append(WordIds(lambda ws: [features(w, field.lexicon) for w in ws]))
         rows = []
         for x in texts:
             words, found = label_words(pa.array([x.as_py()], pa.string()), field, held[0])

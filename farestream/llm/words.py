@@ -88,9 +88,9 @@ class WordIds:
     def of(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all the words one after another, and where each word's begin."""
         words = distinct.to_pylist()
-        if len(self.known) + len(words) > self.remembered:
-            self.known = {}
         new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > self.remembered:
+            self.known = {w: self.known[w] for w in words if w in self.known}
         self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode(new))))
         found = [self.known[w] for w in words]
         starts = np.concatenate([[0], np.cumsum([len(x) >> 2 for x in found], dtype=np.int64)])
