@@ -11,6 +11,8 @@ Reject reasons, first that applies:
 - ``bad_time``: the pickup time is missing, null or does not parse (a
   published ``0`` is bad);
 - ``bad_count``: the passenger count is a number with a nonzero fraction.
+
+Messages of another shape are read by their own :class:`farestream.schema.Record`.
 """
 
 from __future__ import annotations
@@ -18,28 +20,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farestream.functions import payload, times
+from farestream.functions import free_times, payload, times
 from farestream.operators.columns import replace_column
 from farestream.operators.filters import IngestFilter
-from farestream.schema import COORDINATES, INGESTED_COLUMNS
+from farestream.schema import TRIP_RECORD, Record
 
 REASONS = ["undecodable", "bad_time", "bad_count"]
 
 
-def classify(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def classify(messages: DataFrame, keep: list[str] | None = None, record: Record = TRIP_RECORD) -> DataFrame:
     """Decoded messages with ``wall_clock``, ``instant`` (both UTC-free
     ``TIMESTAMP_NTZ``) and ``reason`` (null for messages that are not
     rejected).  ``keep`` lists topic-record columns carried along."""
-    decoded = payload.decode_messages(messages, keep)
-    text = F.col("pickup_datetime")
-    count = F.col("passenger_count")
-    timed = decoded.withColumns({"wall_clock": times.wall_clock(text), "_offset": times.offset_seconds(text)})
+    decoded = payload.decode_messages(messages, keep, record.payload)
+    text, clock = F.col(record.time), free_times if record.free_form_times else times
+    timed = decoded.withColumns({"wall_clock": clock.wall_clock(text), "_offset": clock.offset_seconds(text)})
     instant = F.timestamp_add("SECOND", -F.col("_offset"), F.col("wall_clock"))
     reason = (
         F.when(~F.col("decoded"), F.lit("undecodable"))
         .when(F.col("wall_clock").isNull(), F.lit("bad_time"))
-        .when(count.isNotNull() & (count != F.floor(count)), F.lit("bad_count"))
     )
+    for count in map(F.col, record.whole_numbers):
+        reason = reason.when(count.isNotNull() & (count != F.floor(count)), F.lit("bad_count"))
     return timed.withColumns({"instant": instant, "reason": reason}).drop("_offset")
 
 
@@ -59,26 +61,24 @@ def passes(settings: IngestFilter):
     return settings.condition(F.col("wall_clock"), F.col("pickup_longitude"), F.col("pickup_latitude"))
 
 
-def to_lake_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Accepted rows in lake form: the count as an integer, the day parts of
-    the UTC instant, and the instant itself (millisecond precision) as the
-    last column, ``pickup_datetime``.  ``extra`` columns are put in front."""
+def to_lake_rows(classified: DataFrame, extra: list[str] | None = None, record: Record = TRIP_RECORD) -> DataFrame:
+    """Accepted rows in lake form: counts as integers, the day parts of the UTC
+    instant, and the instant itself (millisecond precision) as the last column,
+    under the name of the time text.  ``extra`` columns are put in front."""
     parts = times.date_parts(F.col("instant"))
-    cols = {
-        "key": F.col("key"),
-        "fare_amount": F.col("fare_amount"),
-        **{c: F.col(c) for c in COORDINATES},
-        "passenger_count": F.col("passenger_count").cast("bigint"),
-        **parts,
-    }
-    body = [c for c in INGESTED_COLUMNS if c != "pickup_datetime"]
-    shaped = classified.select(*(extra or []), *[cols[c].alias(c) for c in body], "instant", "pickup_datetime")
+    body = [parts.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in record.lake_schema() if f.name != record.time]
+    shaped = classified.select(*(extra or []), *body, "instant", record.time)
     instant = times.to_millis(times.as_session_timestamp(F.col("instant")))
-    return replace_column(shaped, "pickup_datetime", instant).drop("instant")
+    return replace_column(shaped, record.time, instant).drop("instant")
 
 
 def accepted(
-    messages: DataFrame, settings: IngestFilter, extra: list[str] | None = None, *, fail_on_reject: bool = False
+    messages: DataFrame,
+    settings: IngestFilter,
+    extra: list[str] | None = None,
+    *,
+    fail_on_reject: bool = False,
+    record: Record = TRIP_RECORD,
 ) -> DataFrame:
     """Lake rows of the messages that are not rejected and pass ``settings``.
 
@@ -87,7 +87,7 @@ def accepted(
     carry = extra or []
     if fail_on_reject:
         carry = list(dict.fromkeys([*carry, "partition", "offset"]))
-    classified = classify(messages, keep=carry)
+    classified = classify(messages, keep=carry, record=record)
     condition = F.col("reason").isNull() & passes(settings)
     if fail_on_reject:
         where = F.concat_ws(
@@ -98,7 +98,7 @@ def accepted(
         # the condition can short-circuit it away.
         condition = F.assert_true(F.col("reason").isNull(), where).isNull() & condition
     kept = keep_rows(classified, condition)
-    return to_lake_rows(kept, extra)
+    return to_lake_rows(kept, extra, record)
 
 
 def rejected(messages: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farestream import session
-from farestream.functions import geo, quality, times
+from farestream.functions import free_times, geo, quality, times
 from farestream.plans.tables import table
 
 # Trips whose key ends in this digit are held out for scoring.
@@ -34,8 +34,9 @@ FARE_FEATURES = [
     "month",
 ]
 
-# Number of pickup clusters.
+# Number of pickup clusters, and steps after which centres that still move are an error.
 CLUSTERS = 12
+MOST_STEPS = 1_000
 
 # Days forecast ahead, and weeks of history the forecast averages.
 FORECAST_DAYS = 7
@@ -94,7 +95,9 @@ def pickup_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed:
     trips = table(spark, data_dir, "taxi_fares")
     points = trips.where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
     assembled = VectorAssembler(inputCols=["pickup_longitude", "pickup_latitude"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, initMode="k-means||").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=MOST_STEPS, tol=1e-6, initMode="k-means||").fit(assembled)
+    if model.summary.numIter >= MOST_STEPS:
+        raise RuntimeError(f"cluster centres still move after {MOST_STEPS} steps")
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster INT, centre_longitude DOUBLE, centre_latitude DOUBLE",
@@ -134,53 +137,12 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.join(ahead, "weekday").select("date", "cell_x", "cell_y", "forecast_trips")
 
 
-# Free-form shapes the per-row parser of the original consumer also took,
-# tried in order after the strict formats.  Patterns use Spark's datetime
-# pattern letters.
-FREE_FORM_PATTERNS = [
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm",
-    "yyyy/MM/dd HH:mm:ss",
-    "yyyy/MM/dd",
-    "yyyy-MM-dd",
-    "MMMM d yyyy h a",
-    "MMMM d yyyy ha",
-    "MMMM d yyyy H:mm",
-    "MMMM d yyyy",
-    "MMM d yyyy",
-    "d MMMM yyyy",
-    "MM/dd/yyyy HH:mm:ss",
-    "MM/dd/yyyy",
-]
-
-
-def _free_form_text(text: Column) -> Column:
-    """Trimmed text with a trailing zone word dropped, month names capitalised
-    and a trailing am/pm written as a separate upper-case word."""
-    t = F.regexp_replace(times.trimmed(text), r"(?i)\s*(UTC|GMT)$", "")
-    t = F.initcap(t)
-    for marker in ("AM", "PM"):
-        t = F.regexp_replace(t, rf"(?i)([0-9])\s*{marker}$", rf"$1 {marker}")
-    return t
-
-
-def free_form_instant(text: Column) -> Column:
-    """The UTC instant of a pickup text: the strict formats first, then the
-    free-form patterns read as UTC wall clocks; null when nothing matches.
-    Bare numbers (``0``, epoch seconds) are not read as times."""
-    cleaned = _free_form_text(text)
-    readable = ~cleaned.rlike(r"^[0-9]+$")
-    tries = [F.try_to_timestamp(cleaned, F.lit(p)).cast("timestamp_ntz") for p in FREE_FORM_PATTERNS]
-    return F.coalesce(times.instant(text), F.when(readable, F.coalesce(*tries)))
-
-
 def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's pickup text with its instant under the free-form reading,
-    and whether only the free-form patterns could read it."""
+    and whether only that reading takes it."""
     trips = table(spark, data_dir, "taxi_fares")
     text = F.col("pickup_datetime")
     read = trips.select(
-        "key", "pickup_datetime", free_form_instant(text).alias("instant"), times.instant(text).isNull().alias("_loose")
+        "key", "pickup_datetime", free_times.instant(text).alias("instant"), times.instant(text).isNull().alias("_loose")
     )
     return read.select("key", "pickup_datetime", "instant", (F.col("_loose") & F.col("instant").isNotNull()).alias("free_form"))

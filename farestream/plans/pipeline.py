@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from farestream import session
 from farestream.functions import payload, times
-from farestream.operators import aggregates, fill
+from farestream.operators import aggregates, fill, messages
 from farestream.operators.filters import DEPLOYED, IngestFilter
 from farestream.plans.lake import LAKE_DATA_COLUMNS
 from farestream.plans import sql_parts
@@ -44,15 +44,15 @@ def _inside(child: str, parent: str) -> bool:
 # ---------------------------------------------------------------- publish
 
 
-def trip_messages(trips: DataFrame) -> DataFrame:
-    """One ``value`` per trip row: the row's JSON after numeric blanks became 0."""
-    filled = fill.zero_fill(trips.select(*TRIP.fieldNames()))
+def trip_messages(trips: DataFrame, columns: list[str] = TRIP.fieldNames()) -> DataFrame:
+    """One ``value`` per row: the JSON of its ``columns`` after numeric blanks became 0."""
+    filled = fill.zero_fill(trips.select(*columns))
     return filled.select(payload.encode_row(filled).alias("value"))
 
 
-def publish_trips(trips: DataFrame, sink: Topic) -> None:
-    """Publish every trip row as one keyless message on ``sink``."""
-    topic.publish(trip_messages(trips), sink)
+def publish_trips(trips: DataFrame, sink: Topic, columns: list[str] = TRIP.fieldNames()) -> None:
+    """Publish the ``columns`` of every row as one keyless message on ``sink``."""
+    topic.publish(trip_messages(trips, columns), sink)
 
 
 def publish_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +140,43 @@ def _ntz_lake():
     return lake_schema(T.TimestampNTZType())
 
 
+def _refuse_streamed(spark: SparkSession, lake_root: str) -> None:
+    fs, stream_log = _hadoop_fs(spark, f"{lake_root.rstrip('/')}/_spark_metadata")
+    if fs.exists(stream_log):
+        raise ValueError(f"{lake_root} is written by a streaming job, which keeps a list of its files")
+
+
+def backfill(spark: SparkSession, lake_root: str, new_rows: DataFrame, start: str, end: str, *, schema=None) -> None:
+    """Replace the days ``start`` to ``end`` (inclusive) of the lake by the rows of ``new_rows``
+    filed under them.  Files of other days are left as they are; a day in the range without
+    new rows ends up empty.  Running it again with the same rows changes nothing.
+
+    The new rows are written apart first, so the lake is touched only once they are complete."""
+    session.configure(spark)
+    _refuse_streamed(spark, lake_root)
+    fresh_root = f"{session.run_folder(spark, 'backfill')}/days"
+    lake.write_lake(new_rows.where(lake.directory_date().between(F.lit(start).cast("date"), F.lit(end).cast("date"))), fresh_root)
+    fresh = lake.read_lake(spark, fresh_root, schema=schema)
+    old = lake.read_lake_range(spark, lake_root, start, end, schema=schema)
+    days = lambda rows: {tuple(r) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
+    emptied = days(old) - days(fresh)
+    lake.write_lake(fresh, lake_root, rows_per_file=COMPACT_ROWS_PER_FILE, mode="overwrite_days")
+    nothing = fresh.drop(*PARTITION_COLUMNS).limit(0)
+    for year, month, day in emptied:
+        nothing.write.mode("overwrite").parquet(f"{lake_root}/year={year}/month={month}/day={day}")
+
+
+def lake_backfill(spark: SparkSession, data_dir: str, start: str = "2014-12-01", end: str = "2014-12-31") -> DataFrame:
+    """Repair a stretch of the old lake from the topic: its days are replaced by what the
+    ingest job accepts for them today.  Returns the whole lake afterwards."""
+    root = session.run_folder(spark, "backfill-lake")
+    refile(table(spark, data_dir, "lake_trips"), f"{root}/lake", f"{root}/quarantine")
+    accepted = messages.accepted(table(spark, data_dir, "fare_messages"), DEPLOYED)
+    accepted = accepted.withColumn("pickup_datetime", F.col("pickup_datetime").cast("timestamp_ntz"))
+    backfill(spark, f"{root}/lake", accepted, start, end, schema=_ntz_lake())
+    return lake.read_lake(spark, f"{root}/lake", schema=_ntz_lake()).select(*LAKE_DATA_COLUMNS)
+
+
 def compact(spark: SparkSession, lake_root: str, *, rows_per_file: int = COMPACT_ROWS_PER_FILE, schema=None) -> str:
     """Rewrite every day directory of the lake at ``lake_root`` into at most
     one file per ``rows_per_file`` rows, without changing its rows.
@@ -155,9 +192,7 @@ def compact(spark: SparkSession, lake_root: str, *, rows_per_file: int = COMPACT
     files would no longer match.  Compact such a lake into a table of its own
     by :func:`refile`."""
     session.configure(spark)
-    fs, stream_log = _hadoop_fs(spark, f"{lake_root.rstrip('/')}/_spark_metadata")
-    if fs.exists(stream_log):
-        raise ValueError(f"{lake_root} is written by a streaming job, which keeps a list of its files")
+    _refuse_streamed(spark, lake_root)
     rows = lake.read_lake(spark, lake_root, schema=schema)
     known = {_below(lake_root, f) for f in rows.inputFiles()}
     numbered = lake.file_numbers(rows, rows_per_file)

@@ -29,6 +29,15 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_ingested(spark, paths).select(*INGESTED_COLUMNS)
 
 
+def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the whole topic and report for each micro-batch how many messages a second
+    it read, accepted and wrote, to size triggers and clusters."""
+    paths = ingest.IngestPaths.under(session.run_folder(spark, "throughput"))
+    batches = ingest.run_metered(spark, message_topic(data_dir), paths, DEPLOYED)
+    rates = {"messages": "read_per_second", "accepted": "accepted_per_second", "written": "written_per_second"}
+    return batches.select("*", *[(F.col(count) / F.col("seconds")).alias(rate) for count, rate in rates.items()])
+
+
 SUBSCRIBED_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 

@@ -2,7 +2,8 @@
 
 A data folder holds one Parquet file per table: ``taxi_fares`` (raw trip
 rows), ``fare_messages`` (the trip topic), ``lake_trips`` (the lake written by
-the earlier consumer), ``offset_commits`` and ``ingest_settings``.
+the earlier consumer), ``offset_commits``, ``ingest_settings`` and ``trip_sheets``
+(typed in by drivers).
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farestream import session
-from farestream.schema import INGEST_SETTINGS, OFFSET_COMMITS, OLD_LAKE, TOPIC_RECORD, TRIP
+from farestream.schema import INGEST_SETTINGS, OFFSET_COMMITS, OLD_LAKE, TOPIC_RECORD, TRIP, TRIP_SHEET
 from farestream.sources.topic import FileTopic
 
 SCHEMAS = {
@@ -19,6 +20,7 @@ SCHEMAS = {
     "lake_trips": OLD_LAKE,
     "offset_commits": OFFSET_COMMITS,
     "ingest_settings": INGEST_SETTINGS,
+    "trip_sheets": TRIP_SHEET,
 }
 
 

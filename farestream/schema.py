@@ -7,6 +7,8 @@ into one microsecond timestamp.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
@@ -100,6 +102,46 @@ OLD_LAKE = T.StructType(
     [*lake_schema(T.TimestampNTZType()).fields, T.StructField("source_file", T.StringType())]
 )
 
+
+@dataclass(frozen=True)
+class Record:
+    """What the messages of a topic hold, and how the ingest job reads them.
+
+    ``time`` is the text column whose instant files a row under its day.  Columns in
+    ``whole_numbers`` may hold no fraction.  With ``free_form_times`` times are read as
+    typed by hand, otherwise in the two strict formats."""
+
+    payload: T.StructType
+    time: str = "pickup_datetime"
+    whole_numbers: tuple[str, ...] = ()
+    free_form_times: bool = False
+
+    def lake_schema(self) -> T.StructType:
+        """Lake rows: the other columns, the day parts, then the instant."""
+        whole = lambda f: T.StructField(f.name, T.LongType()) if f.name in self.whole_numbers else f
+        others = [whole(f) for f in self.payload.fields if f.name != self.time]
+        return T.StructType([*others, *PARTITIONS.fields, T.StructField(self.time, T.TimestampType())])
+
+
+TRIP_RECORD = Record(PAYLOAD, whole_numbers=("passenger_count",))
+
+# A sheet that a driver typed in after the trip.
+TRIP_SHEET = T.StructType(
+    [
+        T.StructField("sheet_id", T.LongType()),
+        T.StructField("trip_key", T.StringType()),
+        T.StructField("pickup_datetime", T.StringType()),
+        T.StructField("dropoff_datetime", T.StringType()),
+        T.StructField("pickup_longitude", T.DoubleType()),
+        T.StructField("pickup_latitude", T.DoubleType()),
+        T.StructField("tip_amount", T.DoubleType()),
+        T.StructField("payment", T.StringType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+SHEET_RECORD = Record(TRIP_SHEET, free_form_times=True)
+
 SUMMARY = T.StructType(
     [
         T.StructField("date", T.DateType()),

@@ -86,10 +86,15 @@ def write_lake(
 
     A rebalance on the day columns groups each day's rows into few tasks, and
     adaptive execution splits an oversized (hot) day over several tasks and
-    merges small days, so neither a busy day nor many quiet ones hurt."""
+    merges small days, so neither a busy day nor many quiet ones hurt.
+
+    ``mode`` is a save mode of Spark, or ``overwrite_days`` to replace only the
+    days that ``df`` holds."""
+    one_by_one = mode == "overwrite_days"
     (
         df.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode(mode)
+        .write.mode("overwrite" if one_by_one else mode)
+        .option("partitionOverwriteMode", "dynamic" if one_by_one else "static")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farestream import session
 from farestream.operators import messages
 from farestream.operators.filters import DEPLOYED, IngestFilter
-from farestream.schema import PARTITION_COLUMNS, lake_schema
+from farestream.schema import PARTITION_COLUMNS, TRIP_RECORD, Record
 from farestream.sources import lake, topic
 from farestream.sources.topic import Topic
 
@@ -36,6 +36,9 @@ from farestream.sources.topic import Topic
 SPREAD_BLOCK_OFFSETS = 100_000
 LATE_BLOCKS = 16
 
+# Counts in the progress reports of a metered run: messages read, rows kept, and rows handed to the lake's writers.
+METERS = ["messages", "accepted", "written"]
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -57,6 +60,8 @@ def lake_stream(
     spread_block_offsets: int = SPREAD_BLOCK_OFFSETS,
     fail_on_reject: bool = False,
     positions: bool = False,
+    metered: bool = False,
+    record: Record = TRIP_RECORD,
 ) -> DataFrame:
     """Accepted rows of a topic stream in lake form, grouped by day directory.
 
@@ -65,17 +70,23 @@ def lake_stream(
     apart, so they are split by blocks ``LATE_BLOCKS`` times as long.  A hot day,
     live or published in bulk, spans many blocks and gets as many writers; a day
     within one block keeps a single one.  ``positions`` keeps the columns ``partition``
-    and ``offset``."""
-    rows = messages.accepted(stream, settings, extra=["partition", "offset", "timestamp"], fail_on_reject=fail_on_reject)
-    on_time = F.to_date("pickup_datetime") == F.to_date("timestamp")
+    and ``offset``.  ``metered`` adds the counts of METERS to the progress reports."""
+    count = lambda df, name: df.observe(name, F.count(F.lit(1)).alias("rows")) if metered else df
+    stream = count(stream, "messages")
+    rows = messages.accepted(
+        stream, settings, extra=["partition", "offset", "timestamp"], fail_on_reject=fail_on_reject, record=record
+    )
+    rows = count(rows, "accepted")
+    on_time = F.to_date(record.time) == F.to_date("timestamp")
     length = F.when(on_time, spread_block_offsets).otherwise(spread_block_offsets * LATE_BLOCKS)
     rows = rows.repartition(*PARTITION_COLUMNS, F.floor(F.col("offset") / length)).drop("timestamp")
+    rows = count(rows, "written")
     return rows if positions else rows.drop("partition", "offset")
 
 
-def refused_stream(stream: DataFrame) -> DataFrame:
+def refused_stream(stream: DataFrame, record: Record = TRIP_RECORD) -> DataFrame:
     """Refused messages of a topic stream with the reason, in the form of REJECTS."""
-    classified = messages.classify(stream, keep=["topic", "partition", "offset", "timestamp", "value"])
+    classified = messages.classify(stream, keep=["topic", "partition", "offset", "timestamp", "value"], record=record)
     return messages.keep_rows(classified.select(*REJECTS.fieldNames()), F.col("reason").isNotNull())
 
 
@@ -107,6 +118,8 @@ def start(
     rows_per_file: int = 100,
     spread_block_offsets: int = SPREAD_BLOCK_OFFSETS,
     positions: bool = False,
+    metered: bool = False,
+    record: Record = TRIP_RECORD,
     on_error: str = "reject",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
@@ -120,7 +133,8 @@ def start(
     continue from the checkpoint.  ``on_error="fail"`` stops the job at the
     first message that would be rejected, naming its position and reason,
     instead of writing it to the rejects table.  ``positions`` stores each
-    row's ``partition`` and ``offset`` in the lake."""
+    row's ``partition`` and ``offset`` in the lake.  ``record`` says what the
+    messages hold; every column of it is carried through to the lake."""
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
     session.configure(spark)
@@ -131,7 +145,15 @@ def start(
     }
 
     stream = topic.read_stream(spark, source, **limits)
-    rows = lake_stream(stream, settings, spread_block_offsets=spread_block_offsets, fail_on_reject=on_error == "fail", positions=positions)
+    rows = lake_stream(
+        stream,
+        settings,
+        spread_block_offsets=spread_block_offsets,
+        fail_on_reject=on_error == "fail",
+        positions=positions,
+        metered=metered,
+        record=record,
+    )
     lake_query = (
         _writer(rows, paths, "lake", available_now)
         .format("parquet")
@@ -139,7 +161,7 @@ def start(
         .partitionBy(*PARTITION_COLUMNS)
         .start(paths.lake)
     )
-    refused = refused_stream(topic.read_stream(spark, source, **limits))
+    refused = refused_stream(topic.read_stream(spark, source, **limits), record)
     rejects_query = _writer(refused, paths, "rejects", available_now).format("parquet").start(paths.rejects)
     return lake_query, rejects_query
 
@@ -151,9 +173,29 @@ def run(spark: SparkSession, source: Topic, paths: IngestPaths, settings: Ingest
         _finish(q)
 
 
-def read_ingested(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+def run_metered(spark: SparkSession, source: Topic, paths: IngestPaths, settings: IngestFilter = DEPLOYED, **options) -> DataFrame:
+    """:func:`run`, returning a row for each micro-batch that read messages: its number,
+    the counts of METERS and its ``seconds``, from the progress reports.
+
+    A query keeps only its latest reports, so they are gathered while it runs."""
+    lake_query, rejects_query = start(spark, source, paths, settings, available_now=True, metered=True, **options)
+    reports, done = {}, False
+    while not done:
+        done = lake_query.awaitTermination(5)
+        reports |= {p.batchId: p for p in lake_query.recentProgress if p.observedMetrics}
+    for query in (lake_query, rejects_query):
+        _finish(query)
+    rows = [
+        (batch, *[p.observedMetrics[m]["rows"] for m in METERS], p.durationMs["triggerExecution"] / 1000)
+        for batch, p in sorted(reports.items())
+    ]
+    found = spark.createDataFrame(rows, "batch long, messages long, accepted long, written long, seconds double")
+    return found.where("messages > 0")
+
+
+def read_ingested(spark: SparkSession, paths: IngestPaths, record: Record = TRIP_RECORD) -> DataFrame:
     """The lake written by the ingest job, in ingest column order."""
-    return lake.read_lake(spark, paths.lake, schema=lake_schema())
+    return lake.read_lake(spark, paths.lake, schema=record.lake_schema())
 
 
 def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
