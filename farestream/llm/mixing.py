@@ -74,7 +74,8 @@ def block_places(sources: DataFrame, resolution: int = RESOLUTION) -> DataFrame:
     # A round's order is worked out place by place, so different rounds go to different tasks.
     orders = rounds.select("counts").distinct().repartition(ORDER_TASKS).select("counts", places)
     orders = orders.select("counts", due_first(F.col("counts"), F.col("places")).alias("order"))
-    placed = rounds.join(orders, "counts").select("list", "round", "start", F.posexplode("order").alias("at", "next"))
+    # The outer form, as the plain one adds a filter on the order that is worked out before the rounds are spread.
+    placed = rounds.join(orders, "counts").select("list", "round", "start", F.posexplode_outer("order").alias("at", "next"))
     source = F.col("list")[F.col("next.s")]
     return placed.select(source["key"].alias("source_key"), (F.col("round") * source["each"] + F.col("next.k")).alias("block"), (F.col("start") + F.col("at")).alias("place"))
 
