@@ -74,7 +74,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document.  A quarter of the documents is held out of training."""
     documents = read(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     field = word_languages.train(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), word_languages.document_language(F.col("text"), field).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")

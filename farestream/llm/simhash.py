@@ -188,21 +188,32 @@ def components(edges: DataFrame) -> DataFrame:
         edges = stored(small.select("e.*").where("a <> b").distinct(), "edges")
 
 
-def groups(documents: DataFrame, width: int = 3) -> DataFrame:
-    """For each document its ``fingerprint`` (signed long) and ``component_id``, the
-    smallest ``doc_id`` of the documents it is linked to, directly or through others."""
-    docs = stored(documents.select("doc_id", fingerprint(F.col("text"), width).alias("fingerprint")), "fingerprints")
+def _members(documents: DataFrame, width: int) -> DataFrame:
+    """For each document the columns of ``groups``, the ``root`` that stands for its group and
+    ``text_hash``, which tells apart rows that repeat a ``doc_id`` with another text."""
+    own = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), width).alias("fingerprint"))
+    docs = stored(own, "fingerprints")
     firsts = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     linked = components(links(docs)).withColumnRenamed("node", "fingerprint")
     rooted = firsts.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = stored(rooted, "rooted")
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return docs.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return docs.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def groups(documents: DataFrame, width: int = 3) -> DataFrame:
+    """For each document its ``fingerprint`` (signed long) and ``component_id``, the
+    smallest ``doc_id`` of the documents it is linked to, directly or through others."""
+    return _members(documents, width).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(documents: DataFrame, width: int = 3) -> DataFrame:
-    """``documents`` with their own columns, one row for each group: that of the smallest ``doc_id``."""
-    firsts = groups(documents, width).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    firsts = stored(firsts, "firsts")
-    found = documents.join(firsts, documents["doc_id"] == firsts["_first"], "left_semi")
-    return found.dropDuplicates(["doc_id"])
+    """``documents`` with their own columns, one row for each group: that of the smallest
+    ``doc_id``, or of a null one where the group has no other."""
+    firsts = _members(documents, width).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    firsts = firsts.groupBy("root", F.col("doc_id").alias("_first")).agg(F.min("text_hash").alias("_hash"))
+    firsts = stored(firsts.select("_first", "_hash"), "firsts")
+    text_hash = F.xxhash64(documents["text"])
+    same = documents["doc_id"].eqNullSafe(firsts["_first"]) & (text_hash == firsts["_hash"])
+    found = documents.join(firsts, same, "left_semi").withColumn("_hash", F.xxhash64("text"))
+    return found.dropDuplicates(["doc_id", "_hash"]).drop("_hash")

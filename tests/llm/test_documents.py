@@ -157,6 +157,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [(1, "a b c d", 7), (3, "w x y z q", 9), (4, None, 1)]
 
 
+def test_no_group_is_lost_where_ids_are_null_or_repeated(spark):
+    rows = [(1, "a b c d"), (None, "a b c d"), (None, "k l m n"), (None, "k l m n"), (None, "s t u v w"), (1, "w x y z q"), (2, "w x y z q")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, "a b c d"), (1, "w x y z q"), (None, "k l m n"), (None, "s t u v w")]
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_chain_finds_unseen_toxic_texts(spark):
     # Made-up texts; the insults are invented words.
     draw = random.Random(2)
