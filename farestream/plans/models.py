@@ -7,6 +7,8 @@ aggregations; nothing is collected to the driver except model parameters.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -38,9 +40,7 @@ FARE_FEATURES = [
 CLUSTERS = 12
 MOST_STEPS = 1_000
 
-# Days forecast ahead, and weeks of history the forecast averages.
 FORECAST_DAYS = 7
-HISTORY_WEEKS = 4
 
 
 def fare_features(trips: DataFrame) -> DataFrame:
@@ -110,31 +110,46 @@ def pickup_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed:
     )
 
 
-def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per pickup cell for each of the ``FORECAST_DAYS`` days after the
-    lake's last pickup date.
+def forecast_trips(daily: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
+    """Trips per cell for each of the ``days`` days after the last one of ``daily``, which has
+    the past ``trips`` per ``date``, ``cell_x`` and ``cell_y``.
 
-    The forecast for a cell and day is the mean of that cell's trips on the
-    same weekday over the last ``HISTORY_WEEKS`` weeks (days without trips
-    count 0): a seasonal average that captures the weekly cycle."""
+    A day ahead is taken to be like the median of all past days of its weekday, so a single
+    holiday or outage does not move it, and each cell has its share in all past trips.  Dates
+    with under a tenth of the usual trips at either end of the history are taken for mistyped
+    ones and do not stretch it."""
+    spark = daily.sparkSession
+    totals = daily.groupBy("date").agg(F.sum("trips").alias("trips"))
+    usual, total = totals.agg(F.median("trips"), F.sum("trips")).first()
+    if not total:
+        return spark.createDataFrame([], "date DATE, cell_x BIGINT, cell_y BIGINT, forecast_trips DOUBLE")
+    first, last = totals.where(F.col("trips") * 10 >= usual).agg(F.min("date"), F.max("date")).first()
+    calendar = spark.range((last - first).days + 1).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"))
+    past = calendar.join(totals, "date", "left").groupBy(F.dayofweek("date").alias("weekday"))
+    levels = {r.weekday: r.level for r in past.agg(F.median(F.coalesce("trips", F.lit(0))).alias("level")).collect()}
+    dates = [last + timedelta(i) for i in range(1, days + 1)]
+    ahead = F.array(*[F.struct(F.lit(d).alias("date"), F.lit(levels.get(d.isoweekday() % 7 + 1, 0.0)).alias("level")) for d in dates])
+    cells = daily.groupBy("cell_x", "cell_y").agg((F.sum("trips") / total).alias("share")).withColumn("day", F.explode(ahead))
+    return cells.select("day.date", "cell_x", "cell_y", (F.col("day.level") * F.col("share")).alias("forecast_trips"))
+
+
+def cell_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the lake per pickup date and cell of the service area."""
     rows = table(spark, data_dir, "lake_trips").where(F.col("pickup_datetime").isNotNull())
     rows = rows.where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
-    daily = rows.groupBy(
+    return rows.groupBy(
         F.to_date("pickup_datetime").alias("date"),
         geo.cell(F.col("pickup_longitude")).alias("cell_x"),
         geo.cell(F.col("pickup_latitude")).alias("cell_y"),
     ).agg(F.count(F.lit(1)).alias("trips"))
-    last = daily.agg(F.max("date")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], "date DATE, cell_x BIGINT, cell_y BIGINT, forecast_trips DOUBLE")
-    history_start = F.date_sub(F.lit(last), 7 * HISTORY_WEEKS - 1)
-    recent = daily.where(F.col("date") >= history_start)
-    weekly = recent.groupBy("cell_x", "cell_y", F.dayofweek("date").alias("weekday")).agg(
-        (F.sum("trips") / F.lit(float(HISTORY_WEEKS))).alias("forecast_trips")
-    )
-    ahead = spark.range(1, FORECAST_DAYS + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("date"))
-    ahead = ahead.withColumn("weekday", F.dayofweek("date"))
-    return weekly.join(ahead, "weekday").select("date", "cell_x", "cell_y", "forecast_trips")
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup cell for each day of the week after the lake's last one."""
+    # The counts are used several times, so the lake is read once and they are kept.
+    path = f"{session.run_folder(spark, 'demand')}/cell_days"
+    cell_days(spark, data_dir).write.parquet(path)
+    return forecast_trips(spark.read.parquet(path))
 
 
 def parse_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ checked against brute force or their stated error bounds."""
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
 
+from farestream.functions import geo
 from farestream.operators import messages
 from farestream.operators.filters import IngestFilter, valid_date
 from farestream.plans import lake, models, pipeline, topic, trips
@@ -104,6 +107,18 @@ def test_pickup_clusters_cover_the_area(spark, sf0001):
     assert len(clusters) == 5 and sum(c.trips for c in clusters) == area
 
 
+def test_pickup_clusters_beat_random_centres(spark, sf0001):
+    rows = table(spark, sf0001, "taxi_fares").where(geo.area_predicate(F.col("pickup_longitude"), F.col("pickup_latitude")))
+    points = np.array([(r[0], r[1]) for r in rows.select("pickup_longitude", "pickup_latitude").collect()])
+    spread = lambda centres: ((points[:, None] - centres[None]) ** 2).sum(2).min(1).sum()
+    found = np.array([(c.centre_longitude, c.centre_latitude) for c in models.pickup_clusters(spark, sf0001, k=5).collect()])
+    draw = np.random.default_rng(1)
+    assert spread(found) < min(spread(points[draw.choice(len(points), 5, replace=False)]) for _ in range(20))
+    # Settled: every centre is the mean of the points nearest to it.
+    nearest = ((points[:, None] - found[None]) ** 2).sum(2).argmin(1)
+    assert np.allclose([points[nearest == i].mean(0) for i in range(5)], found, atol=1e-3)
+
+
 def test_forecast_covers_the_next_week(spark, sf001):
     forecast = models.daily_demand_forecast(spark, sf001)
     days = [r.date for r in forecast.select("date").distinct().orderBy("date").collect()]
@@ -112,6 +127,33 @@ def test_forecast_covers_the_next_week(spark, sf001):
     assert forecast.where(F.col("forecast_trips") < 0).count() == 0
 
 
+def test_forecast_beats_flat_cell_means_on_the_last_weeks(spark, sf01):
+    # Most cells have no trip on most days, so a single week would mostly compare chance.
+    held_out = 56
+    daily = models.cell_days(spark, sf01).cache()
+    last = daily.agg(F.max("date")).first()[0]
+    known = daily.where(F.col("date") <= F.date_sub(F.lit(last), held_out))
+    days = known.agg(F.datediff(F.max("date"), F.min("date")) + 1).first()[0]
+    flat = known.groupBy("cell_x", "cell_y").agg((F.sum("trips") / days).alias("flat"))
+    scored = models.forecast_trips(known, held_out).join(flat, ["cell_x", "cell_y"]).join(daily, ["date", "cell_x", "cell_y"], "left")
+    miss = lambda c: F.sum(F.pow(F.col(c) - F.coalesce("trips", F.lit(0)), 2)).alias(c)
+    errors = scored.agg(miss("forecast_trips"), miss("flat")).first()
+    assert errors.forecast_trips < errors.flat
+
+
+def test_forecast_uses_all_weeks_and_withstands_odd_dates(spark):
+    # Made up: ten weeks with 200 trips on Mondays and 100 on other days, one festive day, one mistyped year.
+    start = date(2024, 1, 1)
+    rows = [(start + timedelta(i), 0, c, (100 if i % 7 == 0 else 50)) for i in range(70) for c in (0, 1)]
+    rows += [(start + timedelta(30), 0, 0, 5_000), (start + timedelta(30), 0, 1, 5_000), (date(2042, 1, 1), 0, 0, 1), (date(2042, 1, 1), 0, 1, 1)]
+    daily = spark.createDataFrame(rows, "date date, cell_x long, cell_y long, trips long")
+    found = {(r.date, r.cell_y): r.forecast_trips for r in models.forecast_trips(daily).collect()}
+    # Both cells have the same share of all trips.
+    assert found.keys() == {(start + timedelta(70 + i), c) for i in range(7) for c in (0, 1)}
+    assert all(abs(v - (100 if day.weekday() == 0 else 50)) < 1e-6 for (day, _), v in found.items())
+    assert models.forecast_trips(daily.limit(0)).count() == 0
+
+
 def test_free_form_times_extend_the_strict_reading(spark, sf001):
     parsed = models.parse_free_form_times(spark, sf001)
     strict = trips.parse_pickup_times(spark, sf001).select("key", "pickup_datetime", F.col("instant").alias("strict"))

@@ -5,6 +5,7 @@ accepted + filtered out + rejected add up to the topic."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from farestream.operators import messages
 from farestream.operators.filters import DEPLOYED
 from farestream.plans.tables import message_topic, table
-from farestream.schema import INGESTED_COLUMNS
+from farestream.schema import INGESTED_COLUMNS, TOPIC_RECORD
 from farestream.sources.topic import FileTopic
-from farestream.streaming import dedupe, ingest
+from farestream.streaming import dedupe, ingest, stats
 
 
 def test_ingest_equals_batch_and_restart_adds_nothing(spark, sf0001):
@@ -85,8 +86,6 @@ def test_dedupe_prefers_an_earlier_copy_that_arrives_later(spark, sf0001):
 
 
 def test_busy_live_day_is_spread_and_late_days_are_not(spark):
-    import json
-
     def message(i, pickup, published, offset):
         # made-up trip payloads: a busy day published live, and a few late rows
         value = json.dumps({"key": f"k{i}", "fare_amount": 5.0, "pickup_datetime": pickup,
@@ -96,8 +95,6 @@ def test_busy_live_day_is_spread_and_late_days_are_not(spark):
 
     live = [message(i, "2014-12-31 10:00:00 UTC", dt.datetime(2014, 12, 31, 11), i * 1000) for i in range(2000)]
     late = [message(10_000 + i, "2014-06-01 10:00:00 UTC", dt.datetime(2014, 12, 31, 11), i * 700_000) for i in range(3)]
-    from farestream.schema import TOPIC_RECORD
-
     df = spark.createDataFrame(live + late, TOPIC_RECORD)
     spread = ingest.lake_stream(df, DEPLOYED, spread_block_offsets=100_000)
     # Tiny shuffles are merged by adaptive execution; look at the placement
@@ -266,3 +263,22 @@ def test_compaction_refuses_a_lake_under_ingest(spark, odd):
     with pytest.raises(ValueError, match="streaming job"):
         pipeline.compact(spark, paths.lake)
     assert ingest.read_ingested(spark, paths).count() > 0
+
+
+def test_closed_hours_are_counted_without_what_comes_after_the_watermark(spark, tmp_path):
+    source = FileTopic(path=str(tmp_path / "topic"))
+    # Made-up deliveries, one file each.  The first moves the watermark to 14:00, which closes earlier
+    # hours in the second; whatever is older is late from the third on.
+    deliveries = [["01 10:05", "01 10:50", "01 20:00"], ["01 19:30", "01 20:15"], ["01 10:30", "02 23:59"]]
+    for n, times in enumerate(deliveries):
+        rows = [
+            (None, json.dumps({"key": f"{n}-{i}", "fare_amount": 5.0, "pickup_datetime": f"2014-06-{t}:00 UTC",
+                               "pickup_longitude": -73.9, "pickup_latitude": 40.7, "dropoff_longitude": -73.9,
+                               "dropoff_latitude": 40.7, "passenger_count": 2}).encode(), "t", 0, 10 * n + i, dt.datetime(2014, 6, 3), 0)
+            for i, t in enumerate(times)
+        ]
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.mode("append").parquet(source.path)
+    closed = stats.run_hourly_counts_closed(spark, source, str(tmp_path / "out"), str(tmp_path / "state"), max_files_per_trigger=1)
+    found = {r.window_start: (r.trips, r.passengers) for r in closed.collect()}
+    # 10:30 came too late; the hour of 23:59 is still open.
+    assert found == {dt.datetime(2014, 6, 1, 10): (2, 4), dt.datetime(2014, 6, 1, 19): (1, 2), dt.datetime(2014, 6, 1, 20): (2, 4)}
