@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farestream.llm import byte_pairs, fertility, mixing, queries, simhash, toxicity
-from farestream.llm.tables import read, stored
+from farestream.llm.tables import read, stored, with_position
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return byte_pairs.encode(docs, ["doc_id", "lang", "source"])
+    """Token ids of each document, and its ``place`` in the mix, which is the order the documents were stored in."""
+    return byte_pairs.encode(with_position(docs, "place"), ["doc_id", "lang", "source", "place"])
 
 
 STAGES = [

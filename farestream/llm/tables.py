@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from farestream.session import run_folder
 
@@ -22,3 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(spark, 'tables')}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_position(df: DataFrame, name: str) -> DataFrame:
+    """``df``, read from Parquet files, with each row's position in the written table, from 0.
+
+    Spark reads files in any order, but their names and the rows inside keep the order
+    in which a sorted table was written."""
+    sizes = df.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    starts = stored(sizes.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")), "file_starts")
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return rows.join(starts, "_file").select(*df.columns, (F.col("_start") + F.col("_row")).alias(name))
