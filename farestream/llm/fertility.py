@@ -3,8 +3,9 @@
 Ordinary text of a script costs a typical number of tokens.  Text that a
 vocabulary covers badly (random characters, damaged encodings, binary dumps)
 breaks into many short tokens or falls back to single bytes, and text made of
-few distinct pieces has a low token entropy.  Each script has bands outside of
-which a document is rejected.  Plain word and line counts come along, and
+few distinct pieces has a low token entropy.  Text strewn with marks (``$$$``, table
+bars) spends many of its tokens on them.  Each script has bands outside of which a
+document is rejected.  Plain word and line counts come along, and
 documents that fail those basic rules are rejected before the bands count.
 
 A null or empty text has all counts zero, fails the basic rules and is rejected.
@@ -46,17 +47,21 @@ SCRIPTS = ["Latin", "Cyrillic", "Greek", "Arabic", "Han"]
 @dataclass(frozen=True)
 class Band:
     """What a script's texts must keep to: code points per token, the largest share
-    of single-byte tokens, and the least entropy of the token ids in bits."""
+    of single-byte tokens, the least entropy of the token ids in bits, and the most
+    symbols (``#*$%&|<>``) per token."""
 
     chars_per_token: tuple[float, float]
     byte_share: float
     entropy: float
+    symbols: float = 0.1
 
 
 # The vocabulary covers Latin and Cyrillic script with whole word parts; of Greek,
-# Arabic and Han it has single characters, and bytes for the rarer ones.
+# Arabic and Han it has single characters, and bytes for the rarer ones.  Clean
+# reviewed documents in Latin script have 1.7 characters per token or more and no symbols;
+# rejected ones have 0.13 symbols per token or more, and random letters 1.4 to 1.6 characters.
 BANDS = {
-    "Latin": Band((1.25, 12.0), 0.25, 2.5),
+    "Latin": Band((1.62, 12.0), 0.1, 2.5),
     "Cyrillic": Band((1.1, 12.0), 0.25, 2.5),
     "Greek": Band((0.7, 12.0), 0.5, 2.5),
     "Arabic": Band((0.7, 12.0), 0.5, 2.5),
@@ -162,6 +167,7 @@ def in_band(m: Column, bands: dict[str, Band] = BANDS) -> Column:
             & m["chars_per_token"].between(*band.chars_per_token)
             & (m["byte_share"] <= band.byte_share)
             & (m["entropy"] >= band.entropy)
+            & (m["n_symbols"] <= band.symbols * m["n_tokens"])
         )
     return fits
 

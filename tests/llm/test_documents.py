@@ -107,6 +107,24 @@ def test_quality_rules_reject_badly_covered_text(spark):
     assert {r.doc_id: r.kept for r in kept} == {0: True, 1: False, 2: False, 3: False}
 
 
+def test_quality_rules_reject_random_letters(spark):
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randint(2, 8)))
+    rows = spark.createDataFrame([(" ".join(word() for _ in range(200)),) for _ in range(50)], "text string")
+    assert rows.where(fertility.kept(fertility.measures(F.col("text")))).count() == 0
+
+
+def test_quality_rules_agree_with_reviewers(spark, sf01):
+    # The bands were set on documents with even ids; these have odd ones.
+    labels = spark.read.parquet(f"{sf01}/labels.parquet").where("doc_id % 2 = 1").select("doc_id", "quality").distinct()
+    texts_ = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").join(labels, "doc_id").repartition(8)
+    m = F.col("m")
+    measured = texts_.withColumn("m", fertility.measures(F.col("text"))).where(~fertility.base_failed(m))
+    found = {r.quality: r for r in measured.groupBy("quality").agg(F.count("*").alias("n"), F.sum(fertility.kept(m).cast("int")).alias("kept")).collect()}
+    assert found[0].n > 100 and found[0].kept == 0
+    assert found[1].n > 1000 and found[1].kept > 0.999 * found[1].n
+
+
 def _plain_simhash(text: str | None) -> int:
     words = _split("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     if not words:
