@@ -63,6 +63,30 @@ def test_every_source_stays_within_a_block_of_its_target(spark):
             assert all(abs(d - b * t / total) < 1 for d, b in zip(done, blocks)), (blocks, t)
 
 
+@pytest.mark.parametrize("case", ["few", "many", "light"])
+def test_exact_weights_hold_over_many_rounds(spark, case):
+    draw = random.Random(9)
+    sources = {
+        "few": [(4000, 1.0), (2500, 0.7437), (900, 0.3333), (300, 0.0512)],
+        "many": [(draw.randint(1, 40), draw.random() ** 3 + 0.001) for _ in range(150)],
+        "light": [(900, 1.0), (500, 1e-6), (60, 1e-100)],
+    }[case]
+    rows = spark.createDataFrame([(f"={i:03}", b, w) for i, (b, w) in enumerate(sources)], "source_key string, blocks long, weight double")
+    found = sorted((r.place, int(r.source_key[1:]), r.block) for r in mixing.block_places(rows, resolution=50).collect())
+    assert [p for p, _, _ in found] == list(range(sum(b for b, _ in sources)))
+    done, target = np.zeros(len(sources)), np.zeros(len(sources))
+    blocks, weights = (np.array(x, float) for x in zip(*sources))
+    for _, s, block in found:
+        assert block == done[s]
+        done[s] += 1
+        share = 1.0  # one block more, dealt by the weights of the sources that have some left
+        while share > 1e-9 and (left := target < blocks - 1e-9).any():
+            rate = np.where(left, weights, 0) / weights[left].sum()
+            part = min(share, ((blocks - target)[left] / rate[left]).min())
+            target, share = target + rate * part, share - part
+        assert abs(done - target).max() < 2
+
+
 def test_mix_places_every_block_once(spark):
     draw = random.Random(4)
     rows = [(i, draw.choice([None, "", "a", "a", "b", "c"]), "x" * draw.randint(0, 90)) for i in range(800)]
