@@ -9,7 +9,7 @@ way, so every task infers its own and a host's partial wrappers are then merged.
 
 A page is read along its host's wrapper.  Slots under an article element hold the
 main text; a page without one gives the slots that are not template text (equal
-on all pages of the host).  Menus, headers, footers, sidebars, notices, adverts,
+on all pages of the host, of which two or more differ).  Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts and comments are left out, known by element or by class and id.
 
 Broken markup is read as browsers do: open paragraphs and list items are closed by
@@ -22,9 +22,10 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -120,8 +121,9 @@ def parse(page: str) -> list:
 
 
 # A wrapper is a list of items [kind, times, body].  ``times`` is "", "?", "+" or "*".  ``kind`` is an
-# element's signature (body: its items), "#" for text (body: the checksum of a text and how often it was
-# seen; null for a slot, where texts differ), or "(...)" for a group (body: its items).
+# element's signature (body: its items), "#" for text (body: the checksum of a text and on how many pages
+# it was seen; null for a slot, where texts differ), or "(...)" for a group (body: its items).
+# A site is [pages, checksum, wrapper]; the checksum is null once two of its pages differ.
 
 
 def _times(a: str, b: str, repeated: bool = False) -> str:
@@ -130,13 +132,14 @@ def _times(a: str, b: str, repeated: bool = False) -> str:
     return ("*" if optional else "+") if repeated else ("?" if optional else "")
 
 
-def _merge_item(a: list, b: list, repeated: bool = False) -> list:
+def _merge_item(a: list, b: list, repeated: bool = False, pages: Callable[[int, int], int] = max) -> list:
+    """``pages`` joins the numbers of pages: their sum, or the larger one if both sides may be on one page."""
     if a[0] == TEXT:
-        body = [a[2][0], a[2][1] + b[2][1]] if a[2] and b[2] and a[2][0] == b[2][0] else None
+        body = [a[2][0], pages(a[2][1], b[2][1])] if a[2] and b[2] and a[2][0] == b[2][0] else None
     elif a[0][:1] == "(":
-        body = [_merge_item(x, y) for x, y in zip(a[2], b[2])]
+        body = [_merge_item(x, y, pages=pages) for x, y in zip(a[2], b[2])]
     else:
-        body = align(a[2], b[2])
+        body = align(a[2], b[2], pages)
     return [a[0], _times(a[1], b[1], repeated), body]
 
 
@@ -169,17 +172,17 @@ def _as_groups(items: list, other: list) -> list:
     return items
 
 
-def align(a: list, b: list) -> list:
+def align(a: list, b: list, pages: Callable[[int, int], int] = add) -> list:
     """The wrapper of what either of two wrappers describes."""
     a, b = _as_groups(a, b), _as_groups(b, a)
     kinds = [x[0] for x in a], [x[0] for x in b]
     if kinds[0] == kinds[1]:
-        return [_merge_item(x, y) for x, y in zip(a, b)]
+        return [_merge_item(x, y, pages=pages) for x, y in zip(a, b)]
     found, i, j = [], 0, 0
     maybe = lambda items: [[x[0], _times(x[1], "?"), x[2]] for x in items]
     for m in SequenceMatcher(None, *kinds, autojunk=False).get_matching_blocks():
         found += [*maybe(a[i : m.a]), *maybe(b[j : m.b])]
-        found += [_merge_item(x, y) for x, y in zip(a[m.a : m.a + m.size], b[m.b : m.b + m.size])]
+        found += [_merge_item(x, y, pages=pages) for x, y in zip(a[m.a : m.a + m.size], b[m.b : m.b + m.size])]
         i, j = m.a + m.size, m.b + m.size
     return _fold(found)
 
@@ -189,13 +192,22 @@ def wrapper(tree: list) -> list:
     return _fold([[TEXT, "", [zlib.crc32(x.encode()), 1]] if isinstance(x, str) else [x[0], "", wrapper(x[1])] for x in tree])
 
 
+def site_of(page: str | None) -> list:
+    tree = parse(page or "")
+    return [1, zlib.crc32(repr(tree).encode()), wrapper(tree)]
+
+
+def merged_sites(a: list, b: list) -> list:
+    return [a[0] + b[0], a[1] if a[1] == b[1] else None, align(a[2], b[2])]
+
+
 def _flat(items: list) -> list:
     return [y for x in items for y in (_flat(x[2]) if x[0][:1] == "(" else [x])]
 
 
-def read_along(tree: list, items: list, inside: bool = False) -> Iterator[tuple[str, bool, bool]]:
+def read_along(tree: list, items: list, pages: int, inside: bool = False) -> Iterator[tuple[str, bool, bool]]:
     """Each text that may be part of an article: the text, whether it lies under an article
-    element, and whether it is template text."""
+    element, and whether it is template text: the same on all ``pages``."""
     items, at = _flat(items), 0
     for x in tree:
         kind = TEXT if isinstance(x, str) else x[0]
@@ -203,13 +215,15 @@ def read_along(tree: list, items: list, inside: bool = False) -> Iterator[tuple[
         at = next((i for i in ahead if items[i][0] == kind), at)
         body = items[at][2] if at < len(items) and items[at][0] == kind else None
         if isinstance(x, str):
-            yield x, inside, body is not None and body[1] > 1
+            yield x, inside, body is not None and body == [zlib.crc32(x.encode()), pages]
         elif "!" not in kind.split(" ")[0]:
-            yield from read_along(x[1], body or [], inside or not ARTICLE.isdisjoint(kind.split(" ")))
+            yield from read_along(x[1], body or [], pages, inside or not ARTICLE.isdisjoint(kind.split(" ")))
 
 
-def main_text(page: str | None, items: list) -> str:
-    texts = list(read_along(parse(page or ""), items))
+def main_text(page: str | None, site: list) -> str:
+    pages, checksum, items = site
+    # Pages that are all the same tell nothing about the template.
+    texts = list(read_along(parse(page or ""), items, pages if checksum is None else 0))
     if any(inside for _, inside, _ in texts):
         found = [x for x, inside, _ in texts if inside]
     else:
@@ -229,23 +243,23 @@ def infer(pages: DataFrame, hosts_held: int = 2_000) -> DataFrame:
         held: dict[str, list] = {}
         for batch in batches:
             for site, page in zip(batch["site"], batch["html"]):
-                new, site = wrapper(parse(page.as_py())), site.as_py()
-                held[site] = align(held[site], new) if site in held else new
+                new, site = site_of(page.as_py()), site.as_py()
+                held[site] = merged_sites(held[site], new) if site in held else new
                 if len(held) > hosts_held:
                     yield rows(held)
                     held = {}
         yield rows(held)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, items = None, []
+        now, known = None, []
         for batch in batches:
             for site, text in zip(batch["site"].to_pylist(), batch["wrapper"].to_pylist()):
                 new = json.loads(text)
                 if site != now and now is not None:
-                    yield rows({now: items})
-                now, items = site, align(items, new) if site == now else new
+                    yield rows({now: known})
+                now, known = site, merged_sites(known, new) if site == now else new
         if now is not None:
-            yield rows({now: items})
+            yield rows({now: known})
 
     sites = pages.where("html is not null").select(host(F.col("url")).alias("site"), "html")
     partial = sites.mapInArrow(own, "site string, wrapper string")
@@ -260,7 +274,7 @@ def _loaded(text: str) -> list:
 def _extracted(page: Column, wrapper_json: Column) -> Column:
     @F.arrow_udf("string")
     def run(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-        return pa.array([main_text(p.as_py(), _loaded(w.as_py() or "[]")) for p, w in zip(pages, wrappers)], pa.string())
+        return pa.array([main_text(p.as_py(), _loaded(w.as_py() or "[0,0,[]]")) for p, w in zip(pages, wrappers)], pa.string())
 
     return run(page, wrapper_json)
 

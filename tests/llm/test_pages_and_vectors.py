@@ -52,6 +52,20 @@ def test_alignment_makes_optional_repeated_and_slots():
     assert [x[:2] for x in pairs] == [["(dt,dd)", "+"]]
 
 
+def texts_of_host(*pages: str) -> list[str]:
+    site = wrappers.site_of(pages[0])
+    for other in pages[1:]:
+        site = wrappers.merged_sites(site, wrappers.site_of(other))
+    return [wrappers.main_text(p, site) for p in pages]
+
+
+def test_only_text_on_all_pages_of_a_host_is_template():
+    assert texts_of_host("<div><h1>T</h1><p>x</p><p>x</p></div>") == ["T\n\nx\n\nx"]
+    shared = [f"<div>Slogan</div><section>{x}</section>" for x in ("<p>one</p><h2>shared</h2>", "<p>two</p><h2>shared</h2>", "<p>three</p>")]
+    assert texts_of_host(*shared) == ["one\n\nshared", "two\n\nshared", "three"]
+    assert texts_of_host(shared[2], shared[2]) == ["Slogan\n\nthree"] * 2
+
+
 def test_every_source_stays_within_a_block_of_its_target(spark):
     for blocks in ([7, 2, 1], [1, 1, 1], [50, 30, 15, 4, 1], [13], [0, 3]):
         order = spark.range(1).select(mixing.due_first(F.array(*[F.lit(b).cast("long") for b in blocks]), F.lit(sum(blocks)).cast("long")).alias("o")).first().o
