@@ -10,7 +10,8 @@ way, so every task infers its own and a host's partial wrappers are then merged.
 A page is read along its host's wrapper.  Slots under an article element hold the
 main text; a page without one gives the slots that are not template text (equal
 on all pages of the host, of which two or more differ).  Menus, headers, footers, sidebars, notices, adverts,
-forms, scripts and comments are left out, known by element or by class and id.
+forms, scripts and comments are left out, known by element or by class and id, unless
+they hold the page's only article or, known by class and id alone, its only text.
 
 Broken markup is read as browsers do: open paragraphs and list items are closed by
 the next one.  A null page has empty text.  Pages with a null address share a host.
@@ -60,6 +61,10 @@ ASIDE_WORDS = set(
     "notification pager pagination popup promo promoted promotion related replies search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# A name that begins or ends with one of these tells what a page or element has, not what it is: "has-sidebar".
+STATES = set("has with without no is hide show open closed enabled disabled".split())
+# Never marked by a class or id.
+WHOLE = {"html", "body", "article", "main"}
 # An element, or a word in its class, id or role, that marks the article.
 ARTICLE = {"article", "main"}
 # Elements nested deeper than this still part blocks, but are no items of a wrapper.
@@ -69,8 +74,10 @@ TEXT = "#"
 
 def _signature(tag: str, attributes: str) -> str:
     """The tag, ``!`` if it is not part of an article, and its class and id words without digits."""
-    words = [w for m in ATTRIBUTE.finditer(attributes) for w in re.split(r"[^a-z]+", "".join(x or "" for x in m.groups()[1:]).lower()) if w]
-    aside = "!" if tag in ASIDE_TAGS or ASIDE_WORDS & set(words) else ""
+    names = [re.findall("[a-z]+", n) for m in ATTRIBUTE.finditer(attributes) for n in "".join(x or "" for x in m.groups()[1:]).lower().split()]
+    words = [w for name in names for w in name]
+    marked = tag not in WHOLE and any(not ASIDE_WORDS.isdisjoint(n) and n[0] not in STATES and n[-1] not in STATES for n in names)
+    aside = "!" if tag in ASIDE_TAGS or marked else ""
     return " ".join([tag + aside, *sorted(set(words))])
 
 
@@ -205,9 +212,18 @@ def _flat(items: list) -> list:
     return [y for x in items for y in (_flat(x[2]) if x[0][:1] == "(" else [x])]
 
 
-def read_along(tree: list, items: list, pages: int, inside: bool = False) -> Iterator[tuple[str, bool, bool]]:
+def _holds_article(x: list | str) -> bool:
+    return not isinstance(x, str) and (x[0].split(" ")[0] in ARTICLE or any(map(_holds_article, x[1])))
+
+
+def _marked_by_name(x: list) -> bool:
+    return x[0].split("!")[0] not in ASIDE_TAGS
+
+
+def read_along(tree: list, items: list, pages: int, opened: Callable[[list], bool], inside: bool = False) -> Iterator[tuple[str, bool, bool]]:
     """Each text that may be part of an article: the text, whether it lies under an article
-    element, and whether it is template text: the same on all ``pages``."""
+    element, and whether it is template text: the same on all ``pages``.
+    What is not part of an article is left out unless ``opened``."""
     items, at = _flat(items), 0
     for x in tree:
         kind = TEXT if isinstance(x, str) else x[0]
@@ -216,14 +232,20 @@ def read_along(tree: list, items: list, pages: int, inside: bool = False) -> Ite
         body = items[at][2] if at < len(items) and items[at][0] == kind else None
         if isinstance(x, str):
             yield x, inside, body is not None and body == [zlib.crc32(x.encode()), pages]
-        elif "!" not in kind.split(" ")[0]:
-            yield from read_along(x[1], body or [], pages, inside or not ARTICLE.isdisjoint(kind.split(" ")))
+        elif "!" not in kind.split(" ")[0] or opened(x):
+            yield from read_along(x[1], body or [], pages, opened, inside or not ARTICLE.isdisjoint(kind.split(" ")))
 
 
 def main_text(page: str | None, site: list) -> str:
     pages, checksum, items = site
+    tree = parse(page or "")
     # Pages that are all the same tell nothing about the template.
-    texts = list(read_along(parse(page or ""), items, pages if checksum is None else 0))
+    read = lambda opened: list(read_along(tree, items, pages if checksum is None else 0, opened))
+    texts = read(lambda x: False)
+    # An element around the only article is part of it, and a name alone never leaves a page without text.
+    if not any(inside for _, inside, _ in texts) and any(map(_holds_article, tree)):
+        texts = read(_holds_article)
+    texts = texts or read(_marked_by_name)
     if any(inside for _, inside, _ in texts):
         found = [x for x, inside, _ in texts if inside]
     else:

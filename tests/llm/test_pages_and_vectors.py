@@ -66,6 +66,17 @@ def test_only_text_on_all_pages_of_a_host_is_template():
     assert texts_of_host(shared[2], shared[2]) == ["Slogan\n\nthree"] * 2
 
 
+def test_names_of_elements_around_the_text_do_not_remove_it():
+    for start, end in [
+        ('<body class="has-sidebar">', "</body>"), ('<article class="post comments-open">', "</article>"), ('<article class="comments">', "</article>"),
+        ('<div class="header"><article>', "</article></div><div>other</div>"), ("<form><main>", "</main></form>"), ('<div class="widget">', "</div>"),
+    ]:
+        page_ = f"{start}<p>text</p><div class='share-buttons'>Share</div>{end}"
+        assert texts_of_host(page_) == ["text" if "widget" not in start else "text\n\nShare"], start
+    teaser = "<article><p>text</p></article><aside><article>teaser</article></aside>"
+    assert texts_of_host(teaser) == ["text"]
+
+
 def test_every_source_stays_within_a_block_of_its_target(spark):
     for blocks in ([7, 2, 1], [1, 1, 1], [50, 30, 15, 4, 1], [13], [0, 3]):
         order = spark.range(1).select(mixing.due_first(F.array(*[F.lit(b).cast("long") for b in blocks]), F.lit(sum(blocks)).cast("long")).alias("o")).first().o
