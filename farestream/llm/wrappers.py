@@ -7,9 +7,9 @@ only one side has becomes optional, neighbours of the same kind become a repeat,
 and texts that differ become a slot.  Wrappers align with each other in the same
 way, so every task infers its own and a host's partial wrappers are then merged.
 
-A page is read along its host's wrapper.  Slots under an article element hold the
-main text; a page without one gives the slots that are not template text (equal
-on all pages of the host, of which two or more differ).  Menus, headers, footers, sidebars, notices, adverts,
+A page is read along its host's wrapper.  The main text is in the
+slots under an article element, or in all slots of a page without one; template text
+(equal on all pages of the host, of which two or more differ) is left out.  Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts and comments are left out, known by element or by class and id, unless
 they hold the page's only article or, known by class and id alone, its only text.
 
@@ -246,12 +246,9 @@ def main_text(page: str | None, site: list) -> str:
     if not any(inside for _, inside, _ in texts) and any(map(_holds_article, tree)):
         texts = read(_holds_article)
     texts = texts or read(_marked_by_name)
-    if any(inside for _, inside, _ in texts):
-        found = [x for x, inside, _ in texts if inside]
-    else:
-        # Where all texts of a page recur, nothing tells the template from the article.
-        found = [x for x, _, template in texts if not template] or [x for x, _, _ in texts]
-    return "\n\n".join(found)
+    texts = [x for x in texts if x[1]] or texts
+    # Where all texts of a page recur, nothing tells the template from the article.
+    return "\n\n".join([x for x, _, template in texts if not template] or [x for x, _, _ in texts])
 
 
 def infer(pages: DataFrame, hosts_held: int = 2_000) -> DataFrame:

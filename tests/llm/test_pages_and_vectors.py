@@ -77,6 +77,11 @@ def test_names_of_elements_around_the_text_do_not_remove_it():
     assert texts_of_host(teaser) == ["text"]
 
 
+def test_text_on_all_pages_is_left_out_of_articles_too():
+    pages = [f"<article><h1>{x}</h1><p>about {x}</p><div>Read our terms</div></article>" for x in ("a", "b", "c")]
+    assert texts_of_host(*pages) == ["a\n\nabout a", "b\n\nabout b", "c\n\nabout c"]
+
+
 def test_every_source_stays_within_a_block_of_its_target(spark):
     for blocks in ([7, 2, 1], [1, 1, 1], [50, 30, 15, 4, 1], [13], [0, 3]):
         order = spark.range(1).select(mixing.due_first(F.array(*[F.lit(b).cast("long") for b in blocks]), F.lit(sum(blocks)).cast("long")).alias("o")).first().o
