@@ -10,6 +10,10 @@ Components are taken times ``scale`` and rounded down, and scores are whole
 numbers (exact below 2 ** 53).  Vectors that are null or empty, or hold a null or
 non-finite component, take no part.  Only vectors of equal length are compared.
 Ties go to the smaller ``vec_id``; rows that repeat a query's id are not its answers.
+
+Equal rows count once, as queries and as answers.  Rows with one id but different
+vectors are queries of their own, each with its own ranks from 1, and each may be an
+answer to others.
 """
 
 from __future__ import annotations
@@ -84,18 +88,31 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.asarray(vectors.flatten()).reshape(-1, width)
 
 
+def distinct_rows(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows without repeats of both id and vector.  ``ids`` are sorted."""
+    again = np.concatenate([[False], ids[1:] == ids[:-1]])
+    keep, seen = np.ones(len(ids), bool), set()
+    for row in np.flatnonzero(again | np.append(again[1:], False)):
+        key = (ids[row], x[row].tobytes())
+        keep[row] = key not in seen
+        seen.add(key)
+    return (ids, x) if keep.all() else (ids[keep], x[keep])
+
+
 def _plant(k: int, every: int):
     """From vectors sorted by width and shard, the tree of each shard and its queries."""
 
     def rows(held: list[pa.RecordBatch], width: int, shard: int) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
-        ids, x = table["vec_id"].to_numpy(), _matrix(table["x"].combine_chunks(), width)
+        ids, x = distinct_rows(table["vec_id"].to_numpy(), _matrix(table["x"].combine_chunks(), width))
         tree, asked = Tree(ids, x), ids % every == 0
         found = [(0, tree)]
         if asked.any():
             scores = tree.search(ids[asked], x[asked], k, np.full(asked.sum(), -np.inf))[1]
             least = np.where((scores == NONE).any(axis=1), -np.inf, scores.min(axis=1))
-            found.append((1, (ids[asked], x[asked], least)))
+            # All rows of an id are in one shard, so their numbers tell its queries apart.
+            variant = np.arange(asked.sum()) - np.searchsorted(ids[asked], ids[asked])
+            found.append((1, (ids[asked], variant, x[asked], least)))
         for kind, what in found:
             yield pa.RecordBatch.from_pydict(
                 {"width": [width], "shard": [shard], "home": [shard], "kind": [kind], "data": [pickle.dumps(what, protocol=5)]},
@@ -131,12 +148,13 @@ def _search(k: int):
                 if batch["kind"][row].as_py() == 0:
                     tree, of = what, here
                 elif of == here:
-                    ids, q, least = what
+                    ids, variant, q, least = what
                     at, score = tree.search(ids, q, k, least)
                     found = score != NONE
+                    each = lambda values: pa.array(np.repeat(values, found.sum(axis=1)))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(ids, found.sum(axis=1))), pa.array(tree.sorted_ids[at[found]]), pa.array(score[found])],
-                        names=["query_id", "vec_id", "score"],
+                        [each(ids), each(np.full(len(ids), here[0], np.int32)), each(variant), pa.array(tree.sorted_ids[at[found]]), pa.array(score[found])],
+                        names=["query_id", "width", "variant", "vec_id", "score"],
                     )
 
     return run
@@ -155,6 +173,6 @@ def top_k(vectors: DataFrame, k: int = 20, every: int = 20, scale: int = 64, sha
     everywhere = planted.where("kind = 1").withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
     visits = planted.where("kind = 0").unionByName(everywhere)
     visits = visits.repartition(shards, "width", "shard").sortWithinPartitions("width", "shard", "kind", "home")
-    found = visits.mapInArrow(_search(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = visits.mapInArrow(_search(k), "query_id long, width int, variant long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "width", "variant").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

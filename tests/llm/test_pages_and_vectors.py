@@ -232,6 +232,20 @@ def test_search_matches_all_scores(spark, shard_rows):
     assert not found
 
 
+def test_equal_rows_are_one_query_and_other_vectors_of_an_id_their_own(spark):
+    draw = np.random.default_rng(5)
+    plain = [(i, [float(x) for x in v]) for i, v in enumerate(draw.integers(-9, 9, size=(60, 4)), 1)]
+    other = (20, [1.0, -2.0, 3.0, 5.0])
+    rows = [*plain, plain[19], plain[19], plain[6], other]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=5, shard_rows=20).where("query_id = 20").collect()
+
+    def best(q: list[float]) -> list[tuple]:
+        scores = sorted((-int(np.dot(q, v)) * 4096, i) for i, v in plain if i != 20)
+        return [(n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)]
+
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == sorted(best(plain[19][1]) + best(other[1]))
+
+
 def test_tree_boxes_hold_their_vectors():
     x = np.random.default_rng(2).normal(size=(1000, 5))
     tree = nearest.Tree(np.arange(1000), x, leaf_rows=50)
