@@ -6,10 +6,10 @@ table and returns one row for each document, page or answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farestream.llm import byte_pairs, fertility, mixing, nearest, simhash, token_planes, toxicity, word_languages, wrappers
+from farestream.llm import byte_pairs, fertility, mixing, nearest, periodic_runs, simhash, token_planes, toxicity, word_languages, wrappers
 from farestream.llm.tables import read
 from farestream.session import run_folder
 
@@ -83,3 +83,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others."""
     return nearest.top_k(read(spark, data_dir, "embeddings"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the run that repeats most often, and digests
+    of all runs and of the text collapsed to one period of each."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f")).select("doc_id", "f.*")
+
+    def better(best: Column, run: Column) -> Column:
+        # length / period compared without rounding; the earlier run wins a tie.
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    most = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), better)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("m"), listed.alias("listed"), "collapsed").select(
+        "doc_id", "n_runs", "m.start", "m.length", "m.period",
+        F.expr("1000 * m.length div m.period").alias("exponent_milli"),
+        F.sha2(F.col("listed").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
