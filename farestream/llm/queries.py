@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farestream.llm import byte_pairs, fertility, mixing, nearest, periodic_runs, simhash, token_planes, toxicity, word_languages, wrappers
+from farestream.llm import byte_pairs, collisions, fertility, mixing, nearest, periodic_runs, simhash, token_planes, toxicity, word_languages, wrappers
 from farestream.llm.tables import read
 from farestream.session import run_folder
 
@@ -85,6 +85,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.top_k(read(spark, data_dir, "embeddings"))
 
 
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector among all others."""
+    return collisions.nearest(read(spark, data_dir, "embeddings"))
+
+
 def run_digests(documents: DataFrame) -> DataFrame:
     """Number of periodic runs of every document, the run that repeats most often, and digests
     of all runs and of the text collapsed to one period of each."""
