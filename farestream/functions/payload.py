@@ -53,8 +53,10 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None, schema:
     is_object = F.when(m.isNotNull() & m[_CORRUPT].isNull(), F.lit(True)).otherwise(
         F.json_object_keys("_text").isNotNull() & F.try_parse_json("_text").isNotNull()
     )
-    # The parser stops at the end of the first object; as a list, the text must hold that object alone.
-    is_object &= F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1
+    # The parser stops at the end of the first object.  Where the text's only closing brace is not
+    # its end, the text must, as a list, hold that object alone.
+    ends_with_it = F.col("_text").rlike(r"^[^}]*\}\s*$")
+    is_object &= F.when(ends_with_it, True).otherwise(F.json_array_length(F.concat(F.lit("["), "_text", F.lit("]"))) == 1)
     decoded = F.coalesce(F.is_valid_utf8("_text") & is_object, F.lit(False))
     flagged = parsed.select(*carry, decoded.alias("decoded"), "_text", "_m")
     fields = [F.when(F.col("decoded"), _value(m[f.name], f)).alias(f.name) for f in schema.fields]
@@ -67,7 +69,20 @@ def _value(parsed: Column, field: T.StructField) -> Column:
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(parsed), parsed)
     if isinstance(field.dataType, T.StringType):
-        name = "".join(c if c.isalnum() or c == "_" else "\\" + c for c in field.name)
-        written = F.regexp_extract("_text", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]|[0-9]E") & (written != ""), written).otherwise(parsed)
+        # The parser writes decimal numbers anew, so those are looked up once more among numbers in quotes.
+        # Of a name that occurs twice the parser takes the last value and the lookup the first.
+        written = F.get_json_object(_numbers_quoted(F.col("_text")), f"$['{field.name}']")
+        same = written.try_cast("double") == parsed.try_cast("double")
+        return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]|[0-9]E") & same, written).otherwise(parsed)
     return parsed
+
+
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+
+
+def _numbers_quoted(json: Column) -> Column:
+    """``json`` with every number as a string.  Marks, which no valid JSON text holds, go after
+    each string and around each number; those around something become quotes."""
+    mark = "\u0001"
+    marked = F.regexp_replace(json, _STRING_OR_NUMBER, f"$1{mark}$2{mark}")
+    return F.translate(F.replace(marked, F.lit(mark * 2), F.lit("")), mark, '"')

@@ -112,7 +112,7 @@ def working_set_extract(spark: SparkSession, data_dir: str, n: int = WORKING_SET
     first = table(spark, data_dir, "taxi_fares").orderBy("key").limit(n)
     target = f"{session.run_folder(spark, 'working-set')}/trips"
     csv.write_csv(first, target, single_file=True)
-    return csv.read_csv(spark, target, TRIP)
+    return csv.read_csv(spark, target, TRIP, multi_line=True)
 
 
 # --------------------------------------------------------- lake upkeep

@@ -83,3 +83,25 @@ def test_numbers_and_texts_keep_their_meaning(spark):
     rows = {r.offset: r for r in payload.decode_messages(df, keep=["offset"]).collect()}
     assert all(r.decoded for r in rows.values())
     assert rows[0].fare_amount is None and rows[1].key == "1.50" and rows[2].key == "k1"
+
+
+def test_text_fields_come_from_the_top_level(spark):
+    from farestream.functions import payload
+
+    texts = {
+        '{"meta":{"key":1.5},"key":"2.50"}': "2.50",
+        '{"meta":{"key":1.5},"key":2.50}': "2.50",
+        '{"note":"\\"key\\": 7.5","key": -1.500E+2, "more": [3.0]}': "-1.500E+2",
+        '{"key": 1.50, "key": 2.5}': "2.5",
+        '{"note": "}", "key": "k"} {}': None,
+        '{"key": "a}b"}': "a}b",
+    }
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "offset int, value binary")
+    found = {r.offset: r.key for r in payload.decode_messages(df, keep=["offset"]).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_working_set_keeps_line_breaks(spark, tmp_path):
+    rows = [("a\nb", 1.0, 'say "hi",\r\nthen go', None, 1.0, 2.0, 3.0, 1.0), ("c", None, "", 1.0, 1.0, 2.0, 3.0, 1.0)]
+    spark.createDataFrame(rows, TRIP).write.parquet(f"{tmp_path}/taxi_fares.parquet")
+    assert sorted(tuple(r) for r in pipeline.working_set_extract(spark, str(tmp_path)).collect()) == rows
