@@ -20,7 +20,7 @@ from farestream.plans.lake import LAKE_DATA_COLUMNS
 from farestream.plans import sql_parts
 from farestream.plans.tables import table
 from farestream.schema import PARTITION_COLUMNS, SUMMARY, TRIP, lake_schema
-from farestream.sources import csv, lake, topic
+from farestream.sources import csv, lake, mixed_lake, topic
 from farestream.sources.topic import FileTopic, Topic
 from farestream.streaming import ingest, stats
 
@@ -140,6 +140,19 @@ def _ntz_lake():
     return lake_schema(T.TimestampNTZType())
 
 
+def migrate(spark: SparkSession, old_root: str, target: str, rejects: str, *, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Bring an old lake, whose files may disagree on column types, into a new lake with one
+    schema, and return the new lake.  Rows stay under the days they were filed under.
+
+    Rows whose passenger count has a fraction go to the table ``rejects``.  With ``start`` or
+    ``end`` only the day directories in that range are brought over."""
+    session.configure(spark)
+    rows, refused = mixed_lake.read_mixed_lake(spark, old_root, schema=_ntz_lake(), start=start, end=end)
+    refused.write.mode("errorifexists").parquet(rejects)
+    lake.write_lake(rows, target, rows_per_file=COMPACT_ROWS_PER_FILE, mode="errorifexists")
+    return lake.read_lake(spark, target, schema=_ntz_lake())
+
+
 def _refuse_streamed(spark: SparkSession, lake_root: str) -> None:
     fs, stream_log = _hadoop_fs(spark, f"{lake_root.rstrip('/')}/_spark_metadata")
     if fs.exists(stream_log):
