@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farestream import session
 from farestream.functions import free_times, geo, times
+from farestream.operators import linking
 from farestream.operators.filters import DEPLOYED
 from farestream.operators.upcoming import with_next
 from farestream.plans.pipeline import publish_trips
@@ -75,3 +76,15 @@ def next_fare_wait(spark: SparkSession, data_dir: str) -> DataFrame:
         "sheet_id", "cell_x", "cell_y", F.col("at").alias("dropoff_at"), "next_pickup",
         whole_seconds(F.col("at"), F.col("next_pickup")).alias("wait_seconds"),
     )
+
+
+def link_unkeyed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip behind each sheet, told by pickup point and time alone, for sheets whose typed
+    key is missing or wrong.  Sheets without a convincing trip are left out.
+
+    A trip whose pickup time can't be read is dated by its key, which begins with that time."""
+    where = linking.place(F.col("pickup_longitude"), F.col("pickup_latitude")).alias("place")
+    keyed = F.substring("key", 1, 19).try_cast("timestamp_ntz")
+    trips = trips_by_key(spark, data_dir).select("key", where, F.coalesce(times.instant(F.col("pickup_datetime")), keyed).alias("at"))
+    sheets = table(spark, data_dir, "trip_sheets").select("sheet_id", where, free_times.instant(F.col("pickup_datetime")).alias("at"))
+    return linking.link(sheets, trips, "sheet_id", "key")

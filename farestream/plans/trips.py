@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farestream import session
 from farestream.functions import geo, quality, times
-from farestream.operators import fill
+from farestream.operators import fill, nearby
 from farestream.operators.filters import DEPLOYED, IngestFilter, filter_trips
 from farestream.plans import sql_parts
 from farestream.plans.tables import table
@@ -198,6 +198,17 @@ def approx_hot_cells(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return counts.withColumn("_total", total).where(F.col("trips") >= F.lit(share) * F.col("_total")).drop("_total")
 
 
+def nearby_pickups(spark: SparkSession, data_dir: str, km: float = 0.2, minutes: int = 10) -> DataFrame:
+    """For each trip picked up in the area, how many other trips start within ``km`` and ``minutes``."""
+    at = F.unix_seconds(times.as_session_timestamp(times.instant(F.col("pickup_datetime")))).alias("second")
+    pickups = _area_trips(trips(spark, data_dir).dropDuplicates(["key"])).select(
+        "key", F.col("pickup_longitude").alias("longitude"), F.col("pickup_latitude").alias("latitude"), at
+    )
+    pickups = pickups.where("second is not null")
+    counted = nearby.count_nearby(pickups, km, 60 * minutes)
+    return pickups.join(counted, nearby.SPOT).select("key", (F.col("near") - 1).alias("nearby"))
+
+
 def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean passengers per ISO weekday and UTC hour of pickup."""
     instant = times.instant(F.col("pickup_datetime"))
@@ -357,6 +368,15 @@ SELECT CAST(passenger_count AS BIGINT) AS passenger_count, count(*) AS trips,
 FROM ({_FLAGS}) WHERE valid GROUP BY 1
 """
 
+NEARBY_PICKUPS_SQL = f"""
+WITH pickups AS (
+  SELECT DISTINCT key, pickup_longitude AS x, pickup_latitude AS y, {_INSTANT} AS at
+  FROM taxi_fares WHERE {_PICKUP_IN_AREA} AND {_INSTANT} IS NOT NULL)
+SELECT a.key, count(*) FILTER ({sql_parts.haversine("a.y", "a.x", "b.y", "b.x")} <= 0.2) - 1 AS nearby
+FROM pickups a JOIN pickups b ON b.at BETWEEN a.at - INTERVAL 10 MINUTE AND a.at + INTERVAL 10 MINUTE
+GROUP BY a.key
+"""
+
 KEY_COLLISIONS_SQL = """
 SELECT as_timestamp, count(*) AS keys FROM (
   SELECT DISTINCT key, try_strptime(substr(key, 1, 19) || '.' || rpad(substr(split_part(key, '.', 2), 1, 6), 6, '0'),
