@@ -6,10 +6,13 @@ it, and the languages whose lexicon holds it; learned transitions say how likely
 the next word is in the same language.  Forward-backward gives each word's
 language probabilities with the whole text taken into account.
 
+Scripts without spaces write whole sentences in one run of characters.  A run of more than
+``LONGEST`` characters therefore counts as several words, each of that length at most.
+
 The model learns from sentences put together from documents of known languages,
 so that it sees changes of language.  Null texts and texts without a letter have no
 word to label; their language is ``und`` with score 0, as is everybody's if there
-is nothing to learn from.
+is nothing to learn from.  Between equally likely languages the first by name is taken.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql.window import Window
 from farestream.llm.words import WordIds, Words, in_pieces, spread, split_words
 
 BUCKETS = 1 << 16
+LONGEST = 40
 UNKNOWN = "und"
 
 
@@ -39,8 +43,6 @@ def features(word: str, lexicon: dict[str, list[int]]) -> list[int]:
     """Numbers of the word's affixes, character n-grams and lexicon entries."""
     word = bare(word)
     raw = f"^{word}$".encode()
-    # Long strings of characters are no words: their middle adds nothing.
-    raw = raw if len(raw) <= 40 else raw[:20] + raw[-20:]
     grams = {raw[i : i + n] for n in (2, 3) for i in range(len(raw) - n + 1)}
     affixes = {raw[:n] for n in (4, 5)} | {raw[-n:] for n in (4, 5)}
     return [zlib.crc32(g) % BUCKETS for g in grams | affixes] + [BUCKETS + i for i in lexicon.get(word, ())]
@@ -101,14 +103,18 @@ def _emissions(ids: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.n
     return np.add.reduceat(weights[ids], starts[:-1], axis=0) if len(ids) else np.zeros((0, weights.shape[1]))
 
 
-def with_letters(words: Words) -> Words:
+def with_letters(texts: pa.Array) -> Words:
+    """The words of each text that have a letter, those longer than LONGEST in pieces."""
+    words = split_words(texts)
+    if (pc.max(pc.utf8_length(words.distinct)).as_py() or 0) > LONGEST:
+        words = split_words(pc.replace_substring_regex(texts, rf"([^ \t-\r]{{{LONGEST}}})", r"\1 "))
     return words.only(np.asarray(pc.match_substring_regex(words.distinct, r"\pL")))
 
 
 def fit(texts: pa.Array, labels: list[str], steps: int = 50, seed: int = 7) -> Field:
     """Learn from ``texts``, each wholly in the language of its label."""
     languages = sorted(set(labels))
-    words, draw, n = with_letters(split_words(texts)), np.random.default_rng(seed), len(languages)
+    words, draw, n = with_letters(texts), np.random.default_rng(seed), len(languages)
     label = np.array([languages.index(x) for x in labels], np.int64)[words.texts]
 
     spoken = [bare(w) for w in words.distinct.to_pylist()]
@@ -153,8 +159,9 @@ def fit(texts: pa.Array, labels: list[str], steps: int = 50, seed: int = 7) -> F
     return Field(languages, lexicon, weights.astype(np.float32), moves)
 
 
-def train(documents: DataFrame, each: int = 100) -> Field:
-    """Fit on at most ``each`` whole documents of every value of ``lang``, picked by a hash."""
+def train(documents: DataFrame, each: int = 100, characters: int = 1 << 22) -> Field:
+    """Fit on whole documents of every value of ``lang``, picked by a hash: at most ``each``, of at
+    most ``characters`` together."""
     usable = documents.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("doc_id").alias("h"))
     # One number for each language the model will tell apart.
     sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -164,14 +171,16 @@ def train(documents: DataFrame, each: int = 100) -> Field:
     for lang, size in sizes.items():
         share = F.when(F.col("lang") == lang, min(1.0, (2 * each + 20) / size)).otherwise(share)
     few = usable.where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30))
-    picked = few.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))).where(F.col("n") <= each)
+    order = Window.partitionBy("lang").orderBy("h", "text")
+    picked = few.where(F.length("text") <= characters).withColumn("n", F.row_number().over(order)).where(F.col("n") <= each)
+    picked = picked.withColumn("so_far", F.sum(F.length("text")).over(order)).where(F.col("so_far") <= characters)
     table = picked.select("text", "lang").orderBy("lang", "n").toArrow()
     return fit(table["text"].combine_chunks(), table["lang"].to_pylist())
 
 
 def label_words(texts: pa.Array, field: Field, known: WordIds) -> tuple[Words, np.ndarray]:
     """The words with a letter, and each one's language probabilities."""
-    words = with_letters(split_words(texts))
+    words = with_letters(texts)
     used, numbers = np.unique(words.numbers, return_inverse=True)
     words = Words(words.starts, numbers, words.distinct.take(pa.array(used)))
     scores = _emissions(*known.of(words.distinct), field.weights)

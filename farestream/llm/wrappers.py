@@ -63,38 +63,61 @@ ASIDE_WORDS = set(
 )
 # A name that begins or ends with one of these tells what a page or element has, not what it is: "has-sidebar".
 STATES = set("has with without no is hide show open closed enabled disabled".split())
+# "Related" tells of such a box only with one of these, or alone: "related-work" is the article's own.
+BESIDE_RELATED = set("articles block box content items links list news pages posts products reading stories topics widget".split())
 # Never marked by a class or id.
 WHOLE = {"html", "body", "article", "main"}
 # An element, or a word in its class, id or role, that marks the article.
 ARTICLE = {"article", "main"}
-# Elements nested deeper than this still part blocks, but are no items of a wrapper.
+# Elements nested deeper than this are read as if they lay side by side.
 DEEPEST = 100
+# Optional items that a wrapper keeps at one place.
+MOST_OPTIONAL = 50
 TEXT = "#"
 
 
+def _marks_aside(name: list[str]) -> bool:
+    """Whether the words of a class, id or role name something beside the article."""
+    telling = ASIDE_WORDS.intersection(name)
+    if telling == {"related"} and len(name) > 1 and BESIDE_RELATED.isdisjoint(name):
+        return False
+    return bool(telling) and name[0] not in STATES and name[-1] not in STATES
+
+
 def _signature(tag: str, attributes: str) -> str:
     """The tag, ``!`` if it is not part of an article, and its class and id words without digits."""
     names = [re.findall("[a-z]+", n) for m in ATTRIBUTE.finditer(attributes) for n in "".join(x or "" for x in m.groups()[1:]).lower().split()]
     words = [w for name in names for w in name]
-    marked = tag not in WHOLE and any(not ASIDE_WORDS.isdisjoint(n) and n[0] not in STATES and n[-1] not in STATES for n in names)
+    marked = tag not in WHOLE and any(map(_marks_aside, names))
     aside = "!" if tag in ASIDE_TAGS or marked else ""
     return " ".join([tag + aside, *sorted(set(words))])
 
 
-def parse(page: str) -> list:
-    """The page's blocks as a tree: an element is [signature, children], a text a string."""
+def parse(page: str, inline_asides: bool = False) -> list:
+    """The page's blocks as a tree: an element is [signature, children], a text a string.
+
+    Parts of a line that do not belong to the article, such as a link for sharing it, are
+    left out without ending the block, or kept as text with ``inline_asides``."""
     root: list = ["", []]
     stack, names, text, at = [root], [""], [], 0
+    # The part of a line left out: its tag, where its text begins, how many of its tag are open, and its depth.
+    hidden: list | None = None
 
     def end_text() -> None:
+        if hidden:
+            del text[hidden[1] :]
+            hidden[1] = 0
         found = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if found:
             stack[-1][1].append(found)
 
     def close(to: int) -> None:
+        nonlocal hidden
         end_text()
         del stack[to:], names[to:]
+        if hidden and to < hidden[3]:  # never closed itself, it ends with the block
+            hidden = None
 
     for m in MARKUP.finditer(page):
         text.append(page[at : m.start()])
@@ -103,24 +126,33 @@ def parse(page: str) -> list:
         if not tag:
             continue
         signature = _signature(tag, m[4]) if m[4] and not m[2] else tag + ("!" if tag in ASIDE_TAGS else "")
-        if tag in INLINE and "!" not in signature and not (m[2] and tag in names):
+        if tag in INLINE:
             if tag == "br":
                 text.append(" ")
+            elif hidden and tag == hidden[0]:
+                hidden[2] += -1 if m[2] else 1
+                if not hidden[2]:
+                    del text[hidden[1] :]
+                    hidden = None
+            elif "!" in signature and not (hidden or m[2] or inline_asides or tag in ("img", "input", "link", "meta", "source", "track", "wbr")):
+                hidden = [tag, len(text), 1, len(names)]
         elif m[2]:
             if tag in names:
                 close(len(names) - 1 - names[::-1].index(tag))
             else:
                 end_text()
-        elif tag not in VOID and tag not in ("img", "input", "br", "link", "meta", "source", "track", "wbr"):
+        elif tag not in VOID:
             while names[-1] == "p" or names[-1] in ENDS.get(tag, ()):
                 close(len(names) - 1)
             end_text()
+            element: list = [signature, []]
             if len(stack) < DEEPEST:
-                element: list = [signature, []]
                 stack[-1][1].append(element)
-                stack.append(element)
-                names.append(tag)
-        elif tag in VOID:
+            elif "!" not in signature:
+                element = stack[-1]
+            stack.append(element)
+            names.append(tag)
+        else:
             end_text()
     text.append(page[at:])
     end_text()
@@ -191,7 +223,18 @@ def align(a: list, b: list, pages: Callable[[int, int], int] = add) -> list:
         found += [*maybe(a[i : m.a]), *maybe(b[j : m.b])]
         found += [_merge_item(x, y, pages=pages) for x, y in zip(a[m.a : m.a + m.size], b[m.b : m.b + m.size])]
         i, j = m.a + m.size, m.b + m.size
-    return _fold(found)
+    return _bounded(_fold(found))
+
+
+def _bounded(items: list) -> list:
+    """The items without the optional ones beyond MOST_OPTIONAL.  What some page lacks is no
+    template text anyway, so this bounds the wrapper of a varied host and changes no result."""
+    seen, kept = 0, []
+    for x in items:
+        seen += x[1] in ("?", "*")
+        if x[1] not in ("?", "*") or seen <= MOST_OPTIONAL:
+            kept.append(x)
+    return kept
 
 
 def wrapper(tree: list) -> list:
@@ -246,6 +289,9 @@ def main_text(page: str | None, site: list) -> str:
     if not any(inside for _, inside, _ in texts) and any(map(_holds_article, tree)):
         texts = read(_holds_article)
     texts = texts or read(_marked_by_name)
+    if not texts:
+        tree = parse(page or "", inline_asides=True)
+        texts = read(lambda x: False) or read(_marked_by_name)
     texts = [x for x in texts if x[1]] or texts
     # Where all texts of a page recur, nothing tells the template from the article.
     return "\n\n".join([x for x, _, template in texts if not template] or [x for x, _, _ in texts])

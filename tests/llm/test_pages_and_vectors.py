@@ -52,6 +52,28 @@ def test_alignment_makes_optional_repeated_and_slots():
     assert [x[:2] for x in pairs] == [["(dt,dd)", "+"]]
 
 
+def test_asides_are_left_out_wherever_they_are():
+    read = lambda body: wrappers.main_text(body, wrappers.site_of(body))
+    for depth in (10, 99, 150, 2000):
+        deep = "<div>" * depth + "<nav>Menu</nav><div class=ad><p>Buy</p></div><p>Text</p>" + "</div>" * depth + "<p>After</p>"
+        assert read(deep) == "Text\n\nAfter", depth
+    assert read("<p>one <a class='share'>tweet</a> two</p>") == "one two"
+    assert read("<div>one <span class=ad>x <span>y</span> <div>z</div></span> two<p>three</p></div>") == "one\n\ntwo\n\nthree"
+    assert read("<div><p>one <span class=ad>never closed</p><p>two</p></div>") == "one\n\ntwo"
+    assert read("<span class=notice>All there is</span>") == "All there is"
+    assert read("<article><p>a</p><section class=related-work><p>b</p></section><ul class=related-posts><li>c</ul></article>") == "a\n\nb"
+
+
+def test_wrappers_of_varied_pages_stay_small():
+    draw = random.Random(2)
+    pages = [f"<h1>Site</h1>" + "".join(f"<div class=x{draw.choice('abcdefghijklmnop')}{draw.choice('abcdefghijklmnop')}>t{i}</div>" for _ in range(6)) for i in range(1500)]
+    site = wrappers.site_of(pages[0])
+    for other in pages[1:]:
+        site = wrappers.merged_sites(site, wrappers.site_of(other))
+    assert len(site[2]) <= wrappers.MOST_OPTIONAL + 2
+    assert wrappers.main_text(pages[0], site) == "\n\n".join(["t0"] * 6)
+
+
 def texts_of_host(*pages: str) -> list[str]:
     site = wrappers.site_of(pages[0])
     for other in pages[1:]:
@@ -204,6 +226,18 @@ def test_words_of_mixed_text_get_their_languages(spark):
     assert {r.d.lang for r in mixed.select(word_languages.document_language(F.col("text"), nothing).alias("d")).collect()} == {"und"}
 
 
+def test_long_runs_are_labelled_piece_by_piece():
+    # Two invented scripts without spaces, between the same beginning and end.
+    letters, draw = ("あいうえお", "かきくけこ"), random.Random(3)
+    run = lambda which, n: "".join(draw.choice(letters[which]) for _ in range(n))
+    field = word_languages.fit(pa.array([run(i % 2, 300) for i in range(60)]), ["ab"[i % 2] for i in range(60)])
+    texts = pa.array([run(0, 30) + run(which, 400) + run(0, 30) for which in (0, 1)])
+    words, found = word_languages.label_words(texts, field, word_languages.WordIds(lambda ws: [word_languages.features(w, field.lexicon) for w in ws]))
+    assert max(map(len, words.distinct.to_pylist())) == word_languages.LONGEST and np.diff(words.starts).tolist() == [12, 12]
+    middle = lambda text: set(found[12 * text + 1 : 12 * text + 10].argmax(axis=1).tolist())
+    assert middle(0) == {0} and middle(1) == {1}
+
+
 def test_language_of_held_out_documents(spark, sf001):
     from farestream.llm import queries
 
