@@ -78,11 +78,13 @@ class Shard:
         return np.concatenate(found)[start - skip : stop - skip]
 
 
-_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Letters that remain one letter each when texts are normalised.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN = re.compile(f"{_LETTER}+")
 
 
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> WordIds:
+def word_ids(path: str) -> WordIds:
     """Ids of words under a vocabulary that drops white space between words."""
     import tokenizers
 
@@ -109,9 +111,9 @@ def _word_ids(path: str) -> WordIds:
 def encode(texts: pa.Array, vocabulary: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids of pieces of ``texts``, each text closed by ``end_id``, and the texts' lengths."""
     for piece in pieces(texts):
-        # A space between a letter and a full stop or comma changes no token, and leaves fewer distinct words.
-        words = split_words(pc.replace_substring_regex(piece, r"(\pL)([.,])", r"\1 \2"))
-        ids, at = spread(*_word_ids(vocabulary).of(words.distinct), words.numbers)
+        # A space between such a letter and a full stop or comma changes no token, and leaves fewer distinct words.
+        words = split_words(pc.replace_substring_regex(piece, rf"({_LETTER})([.,])", r"\1 \2"))
+        ids, at = spread(*word_ids(vocabulary).of(words.distinct), words.numbers)
         starts = at[words.starts]
         yield np.insert(ids, starts[1:], end_id).astype(np.uint32), np.diff(starts) + 1
 

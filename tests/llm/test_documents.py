@@ -51,6 +51,20 @@ def test_token_shards_hold_what_the_tokenizer_gives(spark, documents, tmp_path):
     assert len(found) == len(texts())
 
 
+def test_marks_after_any_letter_give_the_tokenizers_ids():
+    import tokenizers
+
+    file = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
+    direct, draw = tokenizers.Tokenizer.from_file(file), random.Random(8)
+    letters = [chr(c) for c in range(0x20000) if chr(c).isalpha()]
+    words = [f"a{x}{mark}b" for x in letters for mark in ".,"]
+    words += ["".join(draw.choice(letters[:3000] + list("..,,  ")) for _ in range(20)) for _ in range(2000)]
+    (ids, lengths), = token_planes.encode(pa.array(words), file, 2)
+    expected = [[*x.ids, 2] for x in direct.encode_batch(words, add_special_tokens=False)]
+    assert lengths.tolist() == list(map(len, expected))
+    assert ids.tolist() == [i for x in expected for i in x]
+
+
 def test_shard_reads_any_stretch():
     ids = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32)
     shard = token_planes.Shard(token_planes.pack(ids, np.array([300, 700]), block=64))
@@ -80,7 +94,12 @@ def test_quality_measures_match_plain_counts(documents):
     rows = documents.select("doc_id", fertility.measures(F.col("text")).alias("m")).collect()
     import sentencepiece
 
+    import tokenizers
+
     model = sentencepiece.SentencePieceProcessor(model_file=os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+    joined = tokenizers.Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    joined.encode_special_tokens = True
+    entropy = lambda ids: -sum(k / len(ids) * np.log2(k / len(ids)) for k in Counter(ids).values())
     for r in rows:
         text = texts()[r.doc_id] or ""
         words = _split(text)
@@ -88,14 +107,19 @@ def test_quality_measures_match_plain_counts(documents):
         often = {w for w, k in Counter(windows).items() if k > 1}
         lines = [x for x in text.split("\n") if _split(x)]
         ids = [i for w in words for i in model.encode(w)]
-        shares = np.array(list(Counter(ids).values())) / max(1, len(ids))
+        falls_back, parts = [model.is_byte(i) for i in ids], joined.encode(text, add_special_tokens=False)
+        single = [i for i, token in zip(parts.ids, parts.tokens) if len(token.removesuffix("</w>")) == 1]
         assert r.m.n_words == len(words)
         assert r.m.word_chars == sum(map(len, words))
         assert r.m.n_symbols == sum(text.count(c) for c in "#*$%&|<>")
         assert r.m.n_dup_lines == len(lines) - len(set(lines))
         assert r.m.n_repeat_words == len({i + k for i, w in enumerate(windows) if w in often for k in range(3)})
         assert r.m.n_tokens == len(ids)
-        assert r.m.entropy == pytest.approx(-(shares * np.log2(shares)).sum(), abs=1e-9)
+        assert r.m.chars_per_token == pytest.approx(sum(map(len, words)) / max(1, len(ids)))
+        assert r.m.byte_share == pytest.approx(sum(falls_back) / max(1, len(ids)))
+        assert r.m.entropy == pytest.approx(entropy(ids), abs=1e-9)
+        assert r.m.single_share == pytest.approx(len(single) / max(1, len(parts.ids)))
+        assert r.m.single_entropy == pytest.approx(entropy(single), abs=1e-9)
 
 
 def test_quality_rules_reject_badly_covered_text(spark):
@@ -122,7 +146,7 @@ def test_quality_rules_agree_with_reviewers(spark, sf01):
     measured = texts_.withColumn("m", fertility.measures(F.col("text"))).where(~fertility.base_failed(m))
     found = {r.quality: r for r in measured.groupBy("quality").agg(F.count("*").alias("n"), F.sum(fertility.kept(m).cast("int")).alias("kept")).collect()}
     assert found[0].n > 100 and found[0].kept == 0
-    assert found[1].n > 1000 and found[1].kept > 0.999 * found[1].n
+    assert found[1].n > 1000 and found[1].kept > 0.998 * found[1].n
 
 
 def _plain_simhash(text: str | None) -> int:
