@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farestream import session
@@ -10,6 +10,7 @@ from farestream.functions import free_times, geo, times
 from farestream.operators import linking
 from farestream.operators.filters import DEPLOYED
 from farestream.operators.upcoming import with_next
+from farestream.plans import sql_parts
 from farestream.plans.pipeline import publish_trips
 from farestream.plans.tables import table
 from farestream.schema import SHEET_RECORD, TRIP_SHEET
@@ -88,3 +89,42 @@ def link_unkeyed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = trips_by_key(spark, data_dir).select("key", where, F.coalesce(times.instant(F.col("pickup_datetime")), keyed).alias("at"))
     sheets = table(spark, data_dir, "trip_sheets").select("sheet_id", where, free_times.instant(F.col("pickup_datetime")).alias("at"))
     return linking.link(sheets, trips, "sheet_id", "key")
+
+
+def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares and tips of each day by kind of payment, written as a table and read back."""
+    return write_takings(trips_by_key(spark, data_dir), table(spark, data_dir, "trip_sheets"), session.run_folder(spark, "takings"))
+
+
+def write_takings(trips: DataFrame, sheets: DataFrame, root: str) -> DataFrame:
+    """Replace the table ``takings`` under ``root`` and return it.
+
+    Of a trip's sheets the one with the lowest number counts.  The others go to the table
+    ``further_sheets``, and sheets of no trip to ``lost_sheets``, so no fare or tip counts twice."""
+    spark = trips.sparkSession
+    by_trip = Window.partitionBy("trip_key").orderBy("sheet_id")
+    ranked = sheets.withColumn("_rank", F.row_number().over(by_trip))
+    keys = trips.select(F.col("key").alias("trip_key"))
+    ranked.join(keys, "trip_key", "left_anti").drop("_rank").write.mode("overwrite").parquet(f"{root}/lost_sheets")
+    ranked.where("_rank > 1").join(keys, "trip_key", "left_semi").drop("_rank").write.mode("overwrite").parquet(f"{root}/further_sheets")
+
+    word = F.lower(times.trimmed(F.col("payment")))
+    first = ranked.where("_rank = 1").select(F.col("trip_key").alias("key"), F.when(word != "", word).otherwise("unknown").alias("payment"), "tip_amount")
+    dated = trips.select("key", "fare_amount", F.to_date(times.instant(F.col("pickup_datetime"))).alias("date")).where("date is not null")
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0.0))
+    takings = dated.join(first, "key", "left").groupBy("date", F.coalesce("payment", F.lit("no sheet")).alias("payment")).agg(
+        F.count(F.lit(1)).alias("trips"), total("fare_amount").alias("fares"), total("tip_amount").alias("tips")
+    )
+    takings.write.mode("overwrite").parquet(f"{root}/takings")
+    return spark.read.schema(takings.schema).parquet(f"{root}/takings")
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+
+DAILY_TAKINGS_SQL = f"""
+WITH trips AS (SELECT DISTINCT key, fare_amount, CAST({sql_parts.instant('pickup_datetime')} AS DATE) AS date FROM taxi_fares),
+sheets AS (SELECT trip_key AS key, arg_min(struct_pack(p := {sql_parts.trimmed('payment')}, t := tip_amount), sheet_id) AS s FROM trip_sheets GROUP BY 1)
+SELECT date, CASE WHEN s IS NULL THEN 'no sheet' WHEN coalesce(s.p, '') = '' THEN 'unknown' ELSE lower(s.p) END AS payment,
+       count(*) AS trips, coalesce(sum(fare_amount), 0) AS fares, coalesce(sum(s.t), 0) AS tips
+FROM trips LEFT JOIN sheets USING (key) WHERE date IS NOT NULL GROUP BY 1, 2
+"""

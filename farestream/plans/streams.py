@@ -18,7 +18,7 @@ from farestream.plans.tables import message_topic, table
 from farestream.plans.topic import RESUME_GROUP
 from farestream.schema import INGESTED_COLUMNS, TOPIC_RECORD, lake_schema
 from farestream.sources import lake, topic
-from farestream.streaming import dedupe, ingest, stats
+from farestream.streaming import dedupe, ingest, spells, stats
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +85,12 @@ def dedupe_messages_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.run(spark, message_topic(data_dir), f"{root}/trips", f"{root}/checkpoint")
 
 
+def busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least three pickups in one cell that follow each other within half an hour."""
+    root = session.run_folder(spark, "spells")
+    return spells.run(spark, message_topic(data_dir), f"{root}/spells", f"{root}/checkpoint")
+
+
 def resume_offsets(spark: SparkSession, data_dir: str, group: str = RESUME_GROUP) -> dict[int, int]:
     """Where ``group`` resumes on each partition: its latest commit (ties: the
     larger offset); partitions with no commit, or a commit past the end,
@@ -164,3 +170,17 @@ SELECT "partition", "offset", {sql_parts.INGESTED_SELECT} FROM (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS rn FROM accepted)
 WHERE key IS NULL OR rn = 1
 """
+
+BUSY_SPELLS_SQL = f"""
+WITH firsts AS ({FIRST_COPIES_SQL}),
+pickups AS (
+  SELECT CAST(floor(pickup_longitude * 100) AS BIGINT) AS cell_x, CAST(floor(pickup_latitude * 100) AS BIGINT) AS cell_y,
+         pickup_datetime AS moment
+  FROM firsts WHERE {sql_parts.in_area("pickup_longitude", "pickup_latitude")}),
+begun AS (
+  SELECT *, CASE WHEN moment - lag(moment) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS first
+  FROM pickups WINDOW w AS (PARTITION BY cell_x, cell_y ORDER BY moment)),
+numbered AS (SELECT *, sum(first) OVER (PARTITION BY cell_x, cell_y ORDER BY moment ROWS UNBOUNDED PRECEDING) AS spell FROM begun)
+SELECT cell_x, cell_y, min(moment) AS spell_start, max(moment) AS spell_end, count(*) AS trips
+FROM numbered GROUP BY cell_x, cell_y, spell HAVING count(*) >= 3
+"""

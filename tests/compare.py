@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 import duckdb
 
-TABLES = ["taxi_fares", "fare_messages", "lake_trips", "offset_commits", "ingest_settings"]
+TABLES = ["taxi_fares", "fare_messages", "lake_trips", "offset_commits", "ingest_settings", "trip_sheets"]
 
 
 def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
