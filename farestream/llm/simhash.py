@@ -215,5 +215,6 @@ def one_of_each(documents: DataFrame, width: int = 3) -> DataFrame:
     firsts = stored(firsts.select("_first", "_hash"), "firsts")
     text_hash = F.xxhash64(documents["text"])
     same = documents["doc_id"].eqNullSafe(firsts["_first"]) & (text_hash == firsts["_hash"])
-    found = documents.join(firsts, same, "left_semi").withColumn("_hash", F.xxhash64("text"))
-    return found.dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    own = "_" * max(map(len, documents.columns)) + "hash"  # longer than any column of the documents
+    found = documents.join(firsts, same, "left_semi").withColumn(own, F.xxhash64("text"))
+    return found.dropDuplicates(["doc_id", own]).drop(own)
