@@ -22,8 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the basic rules and lie inside their script's tokenizer bands."""
-    measured = docs.withColumn("_measures", fertility.measures(F.col("text")))
-    return measured.where(fertility.kept(F.col("_measures"))).drop("_measures")
+    return docs.where(fertility.kept(fertility.measures(F.col("text"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and its ``place`` in the mix, which is the order the documents were stored in."""
-    return byte_pairs.encode(with_position(docs, "place"), ["doc_id", "lang", "source", "place"])
+    keys = ["doc_id", "lang", "source"]
+    return byte_pairs.encode(with_position(docs.select(*keys, "text"), "place"), [*keys, "place"])
 
 
 STAGES = [
