@@ -16,6 +16,8 @@ numbers such as ``0`` or epoch seconds included.  Every text that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,43 +42,46 @@ _TIME = (
 _ZONE = r"(?: *(?:UTC|GMT|Z)| *(?<east>[-+])(?<oh>0\d|1[0-8]):?(?<om>[0-5]\d))?"
 SHAPE = f"(?i)^{_DATE}{_TIME}{_ZONE}$"
 
-# What SHAPE finds, in this order, separated by bars.
+# What SHAPE finds, in this order, separated by bars.  Numbers that may be missing begin with a
+# zero: casting an empty text fails inside, which takes longer than all the rest.
 _FOUND = {
     "year": "${y1}${y2}${y3}${y4}${y5}",
     "month": "${m1}${m2}${m3}",
     "month_name": "${n4}${n5}",
     "day": "${d1}${d2}${d3}${d4}${d5}",
-    "hour": "${h}",
-    "minute": "${mi}",
+    "hour": "0${h}",
+    "minute": "0${mi}",
     "second": "0${s}.${f}",
     "half": "${half}",
     "east": "${east}",
-    "offset_hours": "${oh}",
-    "offset_minutes": "${om}",
+    "offset_hours": "0${oh}",
+    "offset_minutes": "0${om}",
 }
 
 
-def _fields(text: Column) -> dict[str, Column]:
-    """The parts of a text that has the right shape; all null for another."""
+def _read(text: Column, meaning: Callable[[dict[str, Column]], Column]) -> Column:
+    """What ``meaning`` makes of the parts of a text that has the right shape; they are all null for another.
+
+    The patterns are matched once for each text, however often ``meaning`` uses a part: the parts
+    are the only element of an array that is transformed."""
     t = trimmed(text)
     parts = F.split(F.when(t.rlike(SHAPE), F.regexp_replace(t, SHAPE, "|".join(_FOUND.values()))), r"\|")
-    return {name: F.get(parts, F.lit(i)) for i, name in enumerate(_FOUND)}
+    named = lambda found: {name: F.get(found, F.lit(i)) for i, name in enumerate(_FOUND)}
+    return F.get(F.transform(F.array(parts), lambda found: meaning(named(found))), F.lit(0))
 
 
 def _number(part: Column) -> Column:
     return F.coalesce(part.try_cast("int"), F.lit(0))
 
 
-def wall_clock(text: Column) -> Column:
-    """The written date and time as ``TIMESTAMP_NTZ``, or null."""
-    part = _fields(text)
+def _wall_clock(part: dict[str, Column]) -> Column:
     named = (F.position(F.lower(F.left(part["month_name"], F.lit(3))), F.lit(MONTHS)) + 3) / 4
     hour, half = _number(part["hour"]), F.lower(part["half"])
     # Twelve o'clock comes first in either half of the day; there is no 13 pm.
     hour = F.when(half == "", hour).when(hour <= 12, hour % 12 + F.when(half == "pm", 12).otherwise(0))
     return F.try_make_timestamp_ntz(
         part["year"].try_cast("int"),
-        F.coalesce(part["month"].try_cast("int"), named.cast("int")),
+        F.when(part["month_name"] == "", part["month"].try_cast("int")).otherwise(named.cast("int")),
         part["day"].try_cast("int"),
         hour,
         _number(part["minute"]),
@@ -84,13 +89,21 @@ def wall_clock(text: Column) -> Column:
     )
 
 
-def offset_seconds(text: Column) -> Column:
-    """Seconds east of UTC written in the text (0 without an offset)."""
-    part = _fields(text)
+def _offset_seconds(part: dict[str, Column]) -> Column:
     seconds = (_number(part["offset_hours"]) * 60 + _number(part["offset_minutes"])) * 60
     return F.when(part["east"] == "-", -seconds).otherwise(seconds)
 
 
+def wall_clock(text: Column) -> Column:
+    """The written date and time as ``TIMESTAMP_NTZ``, or null."""
+    return _read(text, _wall_clock)
+
+
+def offset_seconds(text: Column) -> Column:
+    """Seconds east of UTC written in the text (0 without an offset)."""
+    return _read(text, _offset_seconds)
+
+
 def instant(text: Column) -> Column:
     """The moment denoted, in UTC, as ``TIMESTAMP_NTZ``, or null."""
-    return F.timestamp_add("SECOND", -offset_seconds(text), wall_clock(text))
+    return _read(text, lambda part: F.timestamp_add("SECOND", -_offset_seconds(part), _wall_clock(part)))

@@ -10,24 +10,27 @@ Time is told by the rows themselves: a stream has come as far as its latest row,
 the sheets still waiting are reported.  Rows without a readable time are set aside in a
 table of their own.
 
-State and positions live in the checkpoints and results in a file sink, so a restart neither
-loses nor repeats rows.
+Most sheets and trips of a micro-batch meet within it, in a plain join.  Only the rows that may
+still find each other go on to the next one, in a table with a folder for each micro-batch, so
+what is kept does not grow with what has arrived.  Results have folders of the same kind.  A
+micro-batch that is repeated after a failure starts from the folder before it and replaces its
+own, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farestream import session
 from farestream.functions import free_times, times
 from farestream.schema import TRIP, TRIP_SHEET
-from farestream.streaming.dedupe import ROCKSDB_STATE_STORE
 
 EARLIEST, LATEST = timedelta(minutes=1), timedelta(hours=6)
 
@@ -39,9 +42,24 @@ MATCHES = T.StructType(
         T.StructField("tip_amount", T.DoubleType()),
     ]
 )
+# Trips and sheets in one table: ``at`` is a trip's pickup or a sheet's drop-off, ``key`` is the trip's or the one typed in.
+ARRIVALS = T.StructType(
+    [
+        T.StructField("is_sheet", T.BooleanType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("at", T.TimestampType()),
+        T.StructField("fare_amount", T.DoubleType()),
+        T.StructField("sheet_id", T.LongType()),
+        T.StructField("tip_amount", T.DoubleType()),
+    ]
+)
 UNREADABLE = T.StructType([T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()), T.StructField("time", T.StringType())])
 
 
+# Files that hold the rows kept for the next micro-batch.
+WAITING_FILES = 8
+
+
 @dataclass(frozen=True)
 class MatchPaths:
     """Folders that trips and sheets arrive in, and where one deployment keeps its tables and checkpoints."""
@@ -68,17 +86,58 @@ def timed_sheets(sheets: DataFrame) -> DataFrame:
     return sheets.select("sheet_id", "trip_key", "tip_amount", "dropoff_datetime", at.alias("dropped_at"))
 
 
-def match(trips: DataFrame, sheets: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """One row for each sheet with a drop-off time, streams or tables alike.
+def arrivals(trips: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Trips and sheets in the form of ARRIVALS, streams or tables alike."""
+    trips = timed_trips(trips).select(F.lit(False).alias("is_sheet"), "key", "at", "fare_amount")
+    sheets = timed_sheets(sheets).select(F.lit(True).alias("is_sheet"), "sheet_id", F.col("trip_key").alias("key"), F.col("dropped_at").alias("at"), "tip_amount")
+    return trips.unionByName(sheets, allowMissingColumns=True).select(*ARRIVALS.fieldNames())
+
+
+def _meet(rows: DataFrame) -> DataFrame:
+    """The sheets of ``rows`` (see ARRIVALS) with a drop-off time, whether each is ``matched``, and its trip's fare.
 
     Trips with equal keys and times are copies and count once."""
-    trips = timed_trips(trips).where("at is not null").withWatermark("at", lateness).dropDuplicates(["key", "at"])
-    sheets = timed_sheets(sheets).where("dropped_at is not null").withWatermark("dropped_at", lateness)
+    timed = rows.where("at is not null")
+    trips = timed.where("not is_sheet").select("key", "at", "fare_amount").repartition("key").dropDuplicates(["key", "at"])
+    trips = trips.select(F.col("key").alias("_key"), F.col("at").alias("_at"), "fare_amount")
     # Sheets without a key match nothing; a key of their own spreads them over the tasks.
-    typed = F.coalesce("trip_key", F.concat(F.lit("\u0000"), F.col("sheet_id").cast("string")))
-    in_time = F.col("dropped_at").between(F.col("at") - F.lit(EARLIEST), F.col("at") + F.lit(LATEST))
-    joined = sheets.withColumn("typed", typed).join(trips, (F.col("typed") == F.col("key")) & in_time, "left_outer")
-    return joined.select("sheet_id", F.col("key").isNotNull().alias("matched"), "fare_amount", "tip_amount")
+    typed = F.coalesce("key", F.concat(F.lit("\u0000"), F.col("sheet_id").cast("string")))
+    sheets = timed.where("is_sheet").drop("fare_amount").withColumn("_typed", typed)
+    in_time = F.col("at").between(F.col("_at") - F.lit(EARLIEST), F.col("_at") + F.lit(LATEST))
+    joined = sheets.join(trips, (F.col("_typed") == F.col("_key")) & in_time, "left_outer")
+    return joined.select(*ARRIVALS.fieldNames(), F.col("_key").isNotNull().alias("matched"))
+
+
+def match(trips: DataFrame, sheets: DataFrame) -> DataFrame:
+    """One row for each sheet with a drop-off time, from whole tables."""
+    return _meet(arrivals(trips, sheets)).select(*MATCHES.fieldNames())
+
+
+def _match_batch(paths: MatchPaths, lateness: str):
+    """A function that reports the sheets of a micro-batch and keeps what may still find its other half."""
+    waiting = lambda batch_id: f"{paths.checkpoints}/waiting/batch={batch_id}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = batch.unionByName(batch.sparkSession.read.schema(ARRIVALS).parquet(waiting(batch_id - 1)))
+        rows = batch.where("at is not null").persist()
+        # How far each stream has come.  This is kept as a row that has neither a key nor a number.
+        latest = rows.groupBy("is_sheet").agg(F.max("at").alias("at"))
+        reached = [r[0] for r in latest.select(F.unix_micros("at")).collect()]
+        now = F.timestamp_micros(F.lit(min(reached) if len(reached) == 2 else None).cast("long")) - F.expr(f"INTERVAL '{lateness}'")
+        # Until both streams have begun, everything may still follow.
+        may_follow = lambda until: F.coalesce(until >= now, F.lit(True))
+        sheet_waits = may_follow(F.col("at") + F.lit(EARLIEST))
+        _meet(rows).where(F.col("matched") | ~sheet_waits).select(*MATCHES.fieldNames()).write.mode("overwrite").parquet(f"{paths.matches}/batch={batch_id}")
+
+        recent = rows.where(may_follow(F.col("at") + F.lit(EARLIEST + LATEST)))
+        sheets = _meet(recent).where(~F.col("matched") & sheet_waits & F.col("sheet_id").isNotNull()).drop("matched")
+        trips = recent.where("not is_sheet and key is not null")
+        kept = sheets.unionByName(trips).unionByName(latest, allowMissingColumns=True)
+        kept.repartition(WAITING_FILES).write.mode("overwrite").parquet(waiting(batch_id))
+        rows.unpersist()
+
+    return write
 
 
 def unreadable(trips: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -95,18 +154,20 @@ def start(
 
     ``max_files_per_trigger`` bounds how much of each stream a micro-batch reads."""
     session.configure(spark)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
     def arriving(folder: str, schema: T.StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
         return (reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader).parquet(folder)
 
-    def written(rows: DataFrame, name: str, table: str) -> StreamingQuery:
-        writer = rows.writeStream.outputMode("append").option("checkpointLocation", f"{paths.checkpoints}/{name}").format("parquet")
-        return (writer.trigger(availableNow=True) if available_now else writer).start(table)
+    def started(rows: DataFrame, name: str, to: Callable[[DataStreamWriter], DataStreamWriter]) -> StreamingQuery:
+        writer = to(rows.writeStream.outputMode("append").option("checkpointLocation", f"{paths.checkpoints}/{name}"))
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     both = lambda: (arriving(paths.trips, TRIP), arriving(paths.sheets, TRIP_SHEET))
-    return [written(match(*both(), lateness), "matches", paths.matches), written(unreadable(*both()), "unreadable", paths.unreadable)]
+    return [
+        started(arrivals(*both()), "matches", lambda w: w.foreachBatch(_match_batch(paths, lateness))),
+        started(unreadable(*both()), "unreadable", lambda w: w.format("parquet").option("path", paths.unreadable)),
+    ]
 
 
 def run(spark: SparkSession, paths: MatchPaths, **options) -> None:
@@ -127,4 +188,4 @@ def close(spark: SparkSession, paths: MatchPaths, at: str = "9999-01-01") -> Non
 
 def read_matches(spark: SparkSession, paths: MatchPaths) -> DataFrame:
     """Sheets reported so far.  The row that closes the stream of sheets is none."""
-    return spark.read.schema(MATCHES).parquet(paths.matches).where("sheet_id is not null")
+    return spark.read.schema(MATCHES).parquet(paths.matches).select(*MATCHES.fieldNames()).where("sheet_id is not null")

@@ -44,3 +44,19 @@ def test_sheets_and_trips_meet_in_either_order(spark, tmp_path):
     assert {r.sheet_id: (r.matched, r.fare_amount) for r in whole.where("sheet_id is not null").collect()} == last
     aside = spark.read.schema(matching.UNREADABLE).parquet(paths.unreadable)
     assert {tuple(r) for r in aside.select("kind", "id", F.col("time")).collect()} == {("trip", "x", "soon"), ("sheet", "8", None), ("sheet", "9", "noon")}
+
+
+def test_late_sheets_are_reported_and_little_is_kept(spark, tmp_path):
+    paths = matching.MatchPaths.under(str(tmp_path))
+    day = lambda d: [(f"{d}-{i}", f"2014-01-{d:02} 10:{i:02}:00 UTC", float(i)) for i in range(50)]
+    sheets = lambda d: [(d * 100 + i, f"{d}-{i}", f"2014-01-{d:02} 10:{i:02}") for i in range(50)]
+    expected = {}
+    for d in (1, 2, 3):
+        # Each day brings a sheet of the first one, whose trip came and went.
+        deliver(spark, paths, day(d), [*sheets(d), (d, "gone", "2014-01-01 09:00")])
+        expected |= {d * 100 + i: (True, float(i)) for i in range(50)}
+        found = reported(spark, paths)
+        assert {i: r for i, r in found.items() if i >= 100} == expected
+    assert {i: found.get(i) for i in (2, 3)} == {2: (False, None), 3: (False, None)}
+    kept = spark.read.schema(matching.ARRIVALS).parquet(f"{paths.checkpoints}/waiting/batch=2")
+    assert kept.where("key is not null").agg(F.min("at")).first()[0].day == 3
