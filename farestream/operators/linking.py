@@ -5,17 +5,19 @@ hand are seldom exact: one without seconds stands for its whole minute, a full h
 hour that follows, and a date alone for its whole day.  A record without a readable time is linked by its place alone, and one
 without a place by a time to the second.  Where several events agree, none is convincing.
 
-No pairs are compared.  Each event is filed under every sign that a record might know it by,
-signs shared by several events are dropped while they are grouped, and what is left is an
-equality join.  A taxi stand with millions of trips is reduced to the moments that saw one.
+No pairs are compared.  Records and events meet at their place and day, sorted once, and each
+record sees the first and last name among the events of its second, minute, hour or day: if both
+are the same, there is one event.  The few records that tell a place or a time alone are joined
+with the places and seconds that saw one event.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SIGN = ["place", "unit", "start"]
+# Stretches of time that a typed time can stand for, each a part of the one before.
+UNITS = ["day", "hour", "minute", "second"]
 
 
 def place(longitude: Column, latitude: Column) -> Column:
@@ -23,11 +25,10 @@ def place(longitude: Column, latitude: Column) -> Column:
     return F.concat(F.round(longitude, 6).cast("string"), F.lit(" "), F.round(latitude, 6).cast("string"))
 
 
-def _sign(unit: str, where: Column | None, at: Column | None) -> Column:
-    """A place (or anywhere) within a unit of time (or ever); null if what it needs is."""
-    start = F.lit("ever") if at is None else F.date_trunc(unit, at).cast("string")
-    where = F.lit("anywhere") if where is None else where
-    return F.when(where.isNotNull() & start.isNotNull(), F.struct(where.alias("place"), F.lit(unit).alias("unit"), start.alias("start")))
+def _only(event: str, over: Window | None = None) -> Column:
+    """The one event of a group or window; null if there are several."""
+    first, last = (f(event) if over is None else f(event).over(over) for f in (F.min, F.max))
+    return F.when(first == last, first)
 
 
 def link(records: DataFrame, events: DataFrame, record: str, event: str) -> DataFrame:
@@ -35,17 +36,23 @@ def link(records: DataFrame, events: DataFrame, record: str, event: str) -> Data
     ``events``.  Both have columns ``place`` (see :func:`place`) and ``at``, an instant; for
     ``records`` one as it was typed.  A record has one event at most."""
     where, at = F.col("place"), F.col("at")
-    known_by = [_sign(unit, where, at) for unit in ("second", "minute", "hour", "day")] + [_sign("second", None, at), _sign("ever", where, None)]
-    signs = events.select(event, F.explode(F.array_compact(F.array(*known_by))).alias("sign")).select(event, "sign.*")
-    single = signs.groupBy(*SIGN).agg(F.min(event).alias(event), F.max(event).alias("_last")).where(F.col(event) == F.col("_last")).drop("_last")
-
-    exact, begins = at != F.date_trunc("minute", at), lambda unit: at == F.date_trunc(unit, at)
-    told = (
-        F.when(at.isNull(), _sign("ever", where, None))
-        .when(where.isNull(), F.when(exact, _sign("second", None, at)))
-        .when(exact, _sign("second", where, at))
-        .when(begins("day"), _sign("day", where, at))
-        .when(begins("hour"), _sign("hour", where, at))
-        .otherwise(_sign("minute", where, at))
-    )
-    return records.select(record, told.alias("sign")).where("sign is not null").select(record, "sign.*").join(single, SIGN).select(record, event)
+    begins = lambda unit: at == F.date_trunc(unit, at)
+    unit = F.when(~begins("minute"), "second").when(begins("day"), "day").when(begins("hour"), "hour").otherwise("minute")
+    # Typed times take long to read.  Rows that leave an array are not computed anew for each later condition.
+    told = records.select(record, F.explode(F.array(F.struct("place", "at"))).alias("_told")).select(record, "_told.*").withColumn("_unit", unit)
+
+    both = told.unionByName(events.select(event, "place", "at"), allowMissingColumns=True).where(where.isNotNull() & at.isNotNull())
+    both = both.withColumns({f"_{u}": F.date_trunc(u, at) for u in UNITS}).drop("at")
+    both = both.repartition("place", "_day").sortWithinPartitions("place", *[f"_{u}" for u in UNITS]).withColumn("_found", F.lit(None).cast("string"))
+    for i, u in enumerate(UNITS, 1):
+        same = Window.partitionBy("place", *[f"_{v}" for v in UNITS[:i]])
+        both = both.withColumn("_found", F.when(F.col("_unit") == u, _only(event, same)).otherwise(F.col("_found")))
+    linked = both.where("_unit is not null").select(record, F.col("_found").alias(event))
+
+    def by(sign: Column, asking: Column) -> DataFrame:
+        single = events.select(event, sign.alias("_sign")).where("_sign is not null").groupBy("_sign").agg(_only(event).alias(event))
+        return told.where(asking).select(record, sign.alias("_sign")).join(single, "_sign").select(record, event)
+
+    by_place = by(where, at.isNull())
+    by_second = by(F.date_trunc("second", at), where.isNull() & (F.col("_unit") == "second"))
+    return linked.unionByName(by_place).unionByName(by_second).where(F.col(event).isNotNull())

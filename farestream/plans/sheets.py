@@ -83,10 +83,11 @@ def link_unkeyed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip behind each sheet, told by pickup point and time alone, for sheets whose typed
     key is missing or wrong.  Sheets without a convincing trip are left out.
 
-    A trip whose pickup time can't be read is dated by its key, which begins with that time."""
+    A trip whose pickup time can't be read is dated by its key, which begins with that time.
+    Rows with equal keys have one name, so the linking counts them as one trip."""
     where = linking.place(F.col("pickup_longitude"), F.col("pickup_latitude")).alias("place")
     keyed = F.substring("key", 1, 19).try_cast("timestamp_ntz")
-    trips = trips_by_key(spark, data_dir).select("key", where, F.coalesce(times.instant(F.col("pickup_datetime")), keyed).alias("at"))
+    trips = table(spark, data_dir, "taxi_fares").select("key", where, F.coalesce(times.instant(F.col("pickup_datetime")), keyed).alias("at"))
     sheets = table(spark, data_dir, "trip_sheets").select("sheet_id", where, free_times.instant(F.col("pickup_datetime")).alias("at"))
     return linking.link(sheets, trips, "sheet_id", "key")
 

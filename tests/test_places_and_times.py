@@ -60,6 +60,18 @@ def test_a_record_is_linked_to_the_only_event_that_agrees(spark):
     assert len(found) == len(expected) and {r.sheet_id: r.key for r in found} == expected and len(expected) > 50
 
 
+def test_events_are_not_multiplied_and_typed_times_are_read_once(spark):
+    events = spark.createDataFrame([("a", "1 1", START)], "key string, place string, at timestamp_ntz")
+    typed = spark.createDataFrame([(1, "1 1", "2014-03-04")], "sheet_id int, place string, text string")
+    records = typed.select("sheet_id", "place", free_times.instant(F.col("text")).alias("at"))
+    links = linking.link(records, events, "sheet_id", "key")
+    assert [tuple(r) for r in links.collect()] == [(1, "a")]
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    # One reading for each of the three ways to link, and nothing that gives an event several rows.
+    assert plan.count("regexp_replace") <= 3
+    assert not [line for line in plan.splitlines() if "Generate" in line and "key#" in line]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_sheets_find_their_trips_without_their_keys(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
