@@ -82,12 +82,15 @@ def consolidate(spark: SparkSession, lake_root: str, summary_path: str, *, layou
 
 def fares_to_daily_summary(spark: SparkSession, data_dir: str, settings: IngestFilter = DEPLOYED) -> DataFrame:
     """The whole chain on one session: publish the trip rows with zero fill,
-    ingest the topic into a lake with rejects, then write the summary."""
+    ingest the topic into a lake with rejects, then write the summary.
+
+    The rows arrive in bulk, so the lake gets large files: small ones would grow in number with
+    the rows, and each takes as long to write as thousands of rows."""
     root = session.run_folder(spark, "pipeline")
     sink = FileTopic(path=f"{root}/topic")
     publish_trips(table(spark, data_dir, "taxi_fares"), sink)
     paths = ingest.IngestPaths.under(f"{root}/ingest")
-    ingest.run(spark, sink, paths, settings)
+    ingest.run(spark, sink, paths, settings, rows_per_file=COMPACT_ROWS_PER_FILE, spread_block_offsets=topic.OFFSETS_PER_TASK)
     return consolidate(spark, paths.lake, f"{root}/summary")
 
 

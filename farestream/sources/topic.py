@@ -26,6 +26,9 @@ TRIP_TOPIC = "trip_fare_events"
 # Kafka's number for the earliest offset a partition still holds.
 EARLIEST = -2
 
+# Distance between the first offsets of two tasks that publish to a file topic.
+OFFSETS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class FileTopic:

@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from farestream import session
 from farestream.plans import lake, pipeline, streams, topic, trips
+from farestream.schema import TRIP
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas", "ApplyInPandasWithState"]
 
@@ -60,3 +62,12 @@ def test_no_python_inside_tasks(spark, sf001, job):
 def test_validation_report_shuffles_rows_once(spark, sf001):
     plan = _plan(trips.trip_validation_report(spark, sf001))
     assert "HashAggregate" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_day_in_bulk_is_one_file_of_the_lake(spark, tmp_path, monkeypatch):
+    rows = [{"key": str(i), "pickup_datetime": "2014-01-01 10:00:00 UTC", "passenger_count": float(i % 3)} for i in range(600)]
+    spark.createDataFrame(rows, TRIP).repartition(2).write.parquet(f"{tmp_path}/taxi_fares.parquet")
+    monkeypatch.setattr(session, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    summary = pipeline.fares_to_daily_summary(spark, str(tmp_path)).collect()
+    assert [(str(r.date), r.average_value, r.max_value, r.min_value) for r in summary] == [("2014-01-01", 1.0, 2, 0)]
+    assert len(list(tmp_path.glob("pipeline/ingest/lake/year=*/*/*/*.parquet"))) == 1
