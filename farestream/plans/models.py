@@ -7,6 +7,7 @@ aggregations; nothing is collected to the driver except model parameters.
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -40,6 +41,9 @@ FARE_FEATURES = [
 CLUSTERS = 12
 MOST_STEPS = 1_000
 
+# Trips that one task of the training holds.
+TRIPS_PER_TASK = 250_000
+
 FORECAST_DAYS = 7
 
 
@@ -62,13 +66,21 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "taxi_fares").where(quality.rule_flags()["valid"]).dropDuplicates()
 
 
+def spread(train: DataFrame) -> DataFrame:
+    """Training rows in so many partitions that none holds much more than ``TRIPS_PER_TASK``.
+
+    Every step of a training reads them all again, and a shuffle alone has a fixed number of partitions."""
+    tasks = math.ceil(train.count() / TRIPS_PER_TASK)
+    return train.repartition(tasks) if tasks > train.sparkSession.sparkContext.defaultParallelism else train
+
+
 def train_fare_model(train: DataFrame, *, seed: int = 7) -> PipelineModel:
     """Gradient-boosted trees predicting ``fare_amount`` from the features."""
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features", labelCol="fare_amount", maxIter=40, maxDepth=5, stepSize=0.2, seed=seed
     )
-    return Pipeline(stages=[assembler, gbt]).fit(fare_features(train))
+    return Pipeline(stages=[assembler, gbt]).fit(fare_features(spread(train)))
 
 
 def score_fares(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -101,6 +101,12 @@ def test_fare_model_beats_the_mean(spark, sf01):
     assert err.model <= 0.6 * err.baseline
 
 
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRIPS_PER_TASK", 10)
+    rows = models.spread(spark.range(5_000).repartition(3))
+    assert rows.rdd.getNumPartitions() == 500 and rows.distinct().count() == 5_000
+
+
 def test_pickup_clusters_cover_the_area(spark, sf0001):
     clusters = models.pickup_clusters(spark, sf0001, k=5).collect()
     area = trips.pickup_grid_counts(spark, sf0001).agg(F.sum("trips")).first()[0]
